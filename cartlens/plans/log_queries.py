@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import baskets as B
 from cartlens.operators import rules as R
+from cartlens.operators import quality as Qa
 from cartlens.operators import sales as S
 from cartlens.sources.tables import price_list, till_log
 
@@ -243,3 +244,36 @@ def filtered_rules(
 def top_rules_per_antecedent(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each item's most confident set-based consequents."""
     return R.top_rules_per_antecedent(association_rules_set(spark, data_dir), k)
+
+
+# ------------------------------------------------------------- data quality
+
+
+def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines the monthly jobs cannot use, with the reason."""
+    return Qa.malformed_lines(till_log(spark, data_dir))
+
+
+def invalid_date_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets whose date is not a real year-month-day date."""
+    return Qa.invalid_date_lines(log_baskets(spark, data_dir))
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines loaded more than once and files stored twice under another name."""
+    return Qa.duplicate_lines(till_log(spark, data_dir))
+
+
+def item_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw spellings sharing one cleaned text, with their counts."""
+    return Qa.spelling_variants(item_counts(spark, data_dir))
+
+
+def unpriced_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold items without a byte-exact price and their cleaned-spelling price."""
+    return Qa.unpriced_items(item_counts(spark, data_dir), S.lookup_prices(price_list(spark, data_dir)))
+
+
+def normalized_monthly_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly units per item after cleaning spellings and padding of months."""
+    return Qa.normalized_monthly_item_counts(log_baskets(spark, data_dir))

@@ -232,3 +232,67 @@ SELECT antecedent, consequent, pair_count, confidence_pct, rnk AS rank FROM (
   SELECT *, rank() OVER (PARTITION BY antecedent ORDER BY pair_count DESC) AS rnk FROM set_rules
 ) WHERE rnk <= 5
 """
+
+MALFORMED_LINE_QUARANTINE_SQL = r"""
+WITH l AS (SELECT source_path, line_no, any_value(value) AS value FROM till_log GROUP BY 1, 2),
+d AS (SELECT *, string_split(regexp_replace(string_split(regexp_replace(value, ',+$', ''), ',')[1], '-+$', ''), '-') AS p FROM l)
+SELECT source_path, line_no, value, CASE WHEN value = '' THEN 'empty' ELSE 'no_month' END AS reason
+FROM d WHERE value = '' OR len(p) < 2
+"""
+
+INVALID_DATE_LINES_SQL = LOG_BASKETS_CTE + r"""
+SELECT source_path, line_no, date_text, month FROM baskets
+WHERE NOT regexp_full_match(date_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+   OR try_strptime(date_text, '%Y-%m-%d') IS NULL
+"""
+
+DUPLICATE_LINE_REPORT_SQL = r"""
+WITH d AS (SELECT DISTINCT source_path, line_no, value FROM till_log),
+c AS (SELECT source_path AS copy_path, left(source_path, length(source_path) - 8) || '.log' AS base
+      FROM d WHERE suffix(source_path, ' (1).log') GROUP BY 1),
+same AS (
+  SELECT c.copy_path FROM c
+  WHERE EXISTS (SELECT 1 FROM d WHERE d.source_path = c.base)
+    AND NOT EXISTS (
+      (SELECT line_no, value FROM d WHERE d.source_path = c.copy_path)
+      EXCEPT (SELECT line_no, value FROM d WHERE d.source_path = c.base))
+    AND NOT EXISTS (
+      (SELECT line_no, value FROM d WHERE d.source_path = c.base)
+      EXCEPT (SELECT line_no, value FROM d WHERE d.source_path = c.copy_path))
+)
+SELECT 'reloaded' AS kind, source_path, line_no, count(*) AS copies FROM till_log
+GROUP BY source_path, line_no HAVING count(*) > 1
+UNION ALL
+SELECT 'copied_file', copy_path, CAST(NULL AS BIGINT), CAST(2 AS BIGINT) FROM same
+"""
+
+# Cleaned spelling: outer white space and U+FEFF removed, NFC, lower case.
+_CLEAN = "lower(nfc_normalize(trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(65279))))"
+
+ITEM_SPELLING_VARIANTS_SQL = LOG_BASKETS_CTE + f"""
+, c AS (SELECT {_CLEAN.format(x="item")} AS cleaned, item, item_count FROM item_count_t)
+SELECT cleaned, item, item_count FROM c
+WHERE cleaned IN (SELECT cleaned FROM c GROUP BY cleaned HAVING count(*) >= 2)
+"""
+
+UNPRICED_ITEMS_REPORT_SQL = LOG_BASKETS_CTE + f"""
+, u AS (SELECT item, item_count, {_CLEAN.format(x="item")} AS cleaned FROM item_count_t
+        WHERE item NOT IN (SELECT item FROM price_list))
+SELECT u.item, u.item_count, u.cleaned, p.price AS cleaned_price
+FROM u LEFT JOIN price_list p ON p.item = u.cleaned
+"""
+
+NORMALIZED_MONTHLY_ITEM_COUNTS_SQL = LOG_BASKETS_CTE + f"""
+, nb AS (
+  SELECT regexp_extract(trim(date_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(65279)),
+                        '^([0-9]{{4}})-([0-9]{{1,2}})-', ['y', 'm']) AS ym, items
+  FROM baskets
+),
+no AS (
+  SELECT ym.y || '-' || CAST(CAST(ym.m AS INTEGER) AS VARCHAR) AS month, unnest(items) AS raw
+  FROM nb WHERE ym.y <> ''
+)
+SELECT month, {_CLEAN.format(x="raw")} AS item, count(*) AS item_count FROM no
+WHERE {_CLEAN.format(x="raw")} <> ''
+GROUP BY 1, 2
+"""
