@@ -4,6 +4,11 @@ A global ``row_number()`` window without a partition moves every row into a
 single task.  ``with_global_position`` instead range-partitions and sorts in
 parallel, counts the rows of each partition, and adds each partition's
 offset, which is a table of one row per partition.
+
+Row ids depend on the partition a row lands in, and adaptive execution may
+coalesce shuffle partitions differently for each consumer of a shuffle, so
+the sorted, id-tagged rows are checkpointed once (to the shared checkpoint
+folder) and both the size count and the final join read that copy.
 """
 
 from __future__ import annotations
@@ -11,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33
 
 
@@ -22,7 +29,8 @@ def with_global_position(df: DataFrame, *order_cols, name: str = "position", par
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id()).select(
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True).select(
         "*",
         F.shiftright("_rid", _LOCAL_BITS).alias("_part"),
         F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),

@@ -13,6 +13,7 @@ from cartlens.operators import baskets as B
 from cartlens.operators import rules as R
 from cartlens.operators import quality as Qa
 from cartlens.operators import sales as S
+from cartlens.sources.files import scan_prefixes
 from cartlens.sources.tables import price_list, till_log
 
 
@@ -277,3 +278,15 @@ def unpriced_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_monthly_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units per item after cleaning spellings and padding of months."""
     return Qa.normalized_monthly_item_counts(log_baskets(spark, data_dir))
+
+
+# Path prefixes read together by default: one store, an overlapping
+# sub-prefix of it, and a second store.
+DEFAULT_PREFIXES = ("tills/s001/", "tills/s001/2024-", "tills/s002/")
+
+
+def scan_multi_path(spark: SparkSession, data_dir: str, prefixes=DEFAULT_PREFIXES) -> DataFrame:
+    """Lines under several path prefixes as one input, once per matching prefix."""
+    return scan_prefixes(B.log_lines(till_log(spark, data_dir)), prefixes).select(
+        "path_arg", "source_path", "line_no", "value"
+    )

@@ -296,3 +296,84 @@ SELECT month, {_CLEAN.format(x="raw")} AS item, count(*) AS item_count FROM no
 WHERE {_CLEAN.format(x="raw")} <> ''
 GROUP BY 1, 2
 """
+
+_REPORT_LINE = "CASE WHEN NOT regexp_matches({k}, '[\\r\\n]') THEN {k} || chr(9) || CAST({v} AS VARCHAR) END"
+
+MONTHLY_ITEM_COUNT_JOB_SQL = LOG_BASKETS_CTE + f"""
+SELECT month, item, item_count, {_REPORT_LINE.format(k="(month || '-' || item)", v="item_count")} AS report_line
+FROM monthly_t
+"""
+
+BEST_SELLER_REPORT_JOB_SQL = LOG_BASKETS_CTE + f"""
+SELECT month, item, item_count, {_REPORT_LINE.format(k="(month || '-' || item)", v="item_count")} AS report_line
+FROM (SELECT *, max(item_count) OVER (PARTITION BY month) AS top FROM monthly_t) WHERE item_count = top
+"""
+
+MONTHLY_REVENUE_JOB_SQL = LOG_BASKETS_CTE + f"""
+SELECT m.month, m.item, m.item_count * p.price AS revenue,
+       {_REPORT_LINE.format(k="(m.month || '-' || m.item)", v="m.item_count * p.price")} AS report_line
+FROM monthly_t m JOIN price_list p ON p.item = m.item
+"""
+
+WRITE_KV_REPORT_SQL = LOG_BASKETS_CTE + """
+SELECT item || chr(9) || CAST(item_count AS VARCHAR) AS line FROM item_count_t
+WHERE NOT regexp_matches(item, '[\\r\\n]')
+"""
+
+SORTED_REPORT_SQL = LOG_BASKETS_CTE + """
+SELECT row_number() OVER (ORDER BY encode(month || '-' || item)) AS position,
+       month || '-' || item AS key, item_count AS value
+FROM monthly_t
+"""
+
+SPARK_MONTHLY_COUNTS_JOB_SQL = LOG_BASKETS_CTE + """
+SELECT month, item, item_count, month || '-' || item || ': ' || CAST(item_count AS VARCHAR) AS line FROM monthly_t
+"""
+
+SPARK_RULE_REPORT_JOB_SQL = LOG_BASKETS_CTE + """
+SELECT p.antecedent, p.consequent, p.pair_count, c.item_count AS antecedent_count,
+       p.pair_count / (SELECT n FROM n_items) * 100 AS support_pct,
+       p.pair_count / c.item_count * 100 AS confidence_pct
+FROM pair_count_t p JOIN item_count_t c ON c.item = p.antecedent
+"""
+
+SCAN_MULTI_PATH_SQL = """
+WITH l AS (SELECT source_path, line_no, any_value(value) AS value FROM till_log GROUP BY 1, 2),
+args AS (SELECT * FROM (VALUES ('tills/s001/'), ('tills/s001/2024-'), ('tills/s002/')) t(path_arg))
+SELECT a.path_arg, l.source_path, l.line_no, l.value FROM l JOIN args a ON starts_with(l.source_path, a.path_arg)
+"""
+
+# Saved report lines split at the last TAB, pair numbers at the last dash.
+SAVED_COUNTS_CTE = r"""
+WITH rl AS (SELECT DISTINCT ON (report_path, line_no) * FROM count_reports),
+kv AS (
+  SELECT report_path, line_no, regexp_extract(report_path, '^(.*)/[^/]*$', 1) AS run,
+         regexp_extract(value, '^(.*)\t[^\t]*$', 1) AS k, regexp_extract(value, '\t([^\t]*)$', 1) AS v,
+         strpos(value, chr(9)) > 0 AS has_tab
+  FROM rl
+),
+parsed AS (
+  SELECT report_path, line_no, run, 'fq' AS kind, k[4:] AS antecedent, CAST(NULL AS VARCHAR) AS consequent,
+         CAST(v AS BIGINT) AS count, CAST(NULL AS DOUBLE) AS support_pct
+  FROM kv WHERE has_tab AND starts_with(k, 'fq:') AND regexp_full_match(v, '[+-]?[0-9]+')
+  UNION ALL
+  SELECT report_path, line_no, run, 'rule', split_part(k[6:], ',', 1),
+         k[6 + strpos(k[6:], ','):],
+         CAST(CAST(regexp_extract(v, '-([^-]*)$', 1) AS DOUBLE) AS BIGINT),
+         CAST(regexp_extract(v, '^(.*)-[^-]*$', 1) AS DOUBLE)
+  FROM kv WHERE has_tab AND starts_with(k, 'rule:') AND strpos(k[6:], ',') > 0
+    AND regexp_full_match(regexp_extract(v, '^(.*)-[^-]*$', 1), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(regexp_extract(v, '-([^-]*)$', 1), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+)
+"""
+
+READ_SAVED_COUNTS_SQL = SAVED_COUNTS_CTE + "SELECT * FROM parsed"
+
+CONFIDENCE_FROM_SAVED_COUNTS_SQL = SAVED_COUNTS_CTE + """
+SELECT r.run, r.antecedent, r.consequent, r.count AS pair_count, f.count AS antecedent_count,
+       r.count / f.count AS confidence
+FROM parsed r JOIN parsed f ON f.run = r.run AND f.kind = 'fq' AND f.antecedent = r.antecedent
+WHERE r.kind = 'rule'
+"""
+
+SAVED_REPORT_CONFIDENCE_JOB_SQL = CONFIDENCE_FROM_SAVED_COUNTS_SQL
