@@ -119,3 +119,8 @@ def clean_text(text: str | None) -> str | None:
 def clean_item_text(texts: pd.Series) -> pd.Series:
     """Cleaned spelling of item texts (see ``clean_text``), Arrow batched."""
     return texts.map(clean_text)
+
+
+def utc_instant(text: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant (session zone ignored)."""
+    return F.to_timestamp(F.lit(text.strip() + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")

@@ -377,3 +377,13 @@ WHERE r.kind = 'rule'
 """
 
 SAVED_REPORT_CONFIDENCE_JOB_SQL = CONFIDENCE_FROM_SAVED_COUNTS_SQL
+
+BASKET_TABLE_LOAD_JOB_SQL = LOG_BASKETS_CTE + r"""
+SELECT source_path, line_no, date_text, month,
+       CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+            THEN try_cast(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS sale_date,
+       items
+FROM baskets WHERE month IS NOT NULL
+"""
+
+MONTHLY_COUNTS_MERGE_JOB_SQL = MONTHLY_ITEM_COUNTS_SQL

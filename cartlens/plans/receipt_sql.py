@@ -65,7 +65,7 @@ SELECT receipt_id,
          CAST(year(sold_at) AS VARCHAR) || '-' || CAST(month(sold_at) AS VARCHAR) || '-' || CAST(day(sold_at) AS VARCHAR),
          items), ',') AS line
 FROM receipt_baskets
-WHERE NOT list_bool_or([regexp_matches(x, '[,\\r\\n]') FOR x IN items])
+WHERE NOT coalesce(list_bool_or([regexp_matches(x, '[,\\r\\n]') FOR x IN items]), false)
   AND NOT (len(items) > 0 AND items[-1] = '')
 """
 
@@ -108,3 +108,5 @@ SELECT coalesce(l.month, r.month) AS month, coalesce(l.item, r.item) AS item,
        coalesce(l.item_count, 0) + coalesce(r.receipt_count, 0) AS item_count
 FROM monthly_t l FULL OUTER JOIN rc r ON l.month = r.month AND l.item = r.item
 """
+
+BASKET_TABLE_UPSERT_JOB_SQL = RECEIPT_BASKET_LOAD_JOB_SQL
