@@ -33,18 +33,17 @@ receipt_set_rules AS (
 """
 
 RECEIPT_LINE_DEDUP_SQL = """
-SELECT receipt_id, line_no, item,
-       arg_min(store_code, (loaded_at, store_code IS NULL, store_code)) AS store_code,
-       arg_min(sold_at, (loaded_at, store_code IS NULL, store_code)) AS sold_at,
-       min(loaded_at) AS first_loaded_at, count(*) AS copies
-FROM receipt_lines GROUP BY receipt_id, line_no, item
+SELECT receipt_id, line_no, item, f.s AS store_code, f.t AS sold_at, first_loaded_at, copies FROM (
+  SELECT receipt_id, line_no, item,
+         arg_min({'s': store_code, 't': sold_at}, (loaded_at, store_code IS NULL, store_code)) AS f,
+         min(loaded_at) AS first_loaded_at, count(*) AS copies
+  FROM receipt_lines GROUP BY receipt_id, line_no, item)
 """
 
-LATE_LINE_REPORT_SQL = """
+LATE_LINE_REPORT_SQL = f"""
 SELECT receipt_id, line_no, item, sold_at, first_loaded_at,
        CAST(floor((epoch_us(first_loaded_at) - epoch_us(sold_at)) / 1000000) AS BIGINT) AS delay_seconds
-FROM (SELECT receipt_id, line_no, item, min(sold_at) AS sold_at, min(loaded_at) AS first_loaded_at
-      FROM receipt_lines GROUP BY receipt_id, line_no, item)
+FROM ({RECEIPT_LINE_DEDUP_SQL})
 WHERE epoch_us(first_loaded_at) - epoch_us(sold_at) > 86400000000
 """
 
