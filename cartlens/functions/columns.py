@@ -16,10 +16,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# `\z` anchors at the very end of the text.  `$` would also match before a
-# final carriage return, which is data in a till line.
-_TRAILING_COMMAS = r",+\z"
-_TRAILING_DASHES = r"-+\z"
 
 # A real-date candidate: four-digit year, one- or two-digit month and day.
 CALENDAR_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -35,7 +31,9 @@ def line_fields(value) -> Column:
     Inner empty fields are kept, so ``a,,b`` has an empty middle field.  The
     result always holds at least one element (the date field, maybe empty).
     """
-    return F.split(F.regexp_replace(_col(value), _TRAILING_COMMAS, ""), ",", -1)
+    # A plain trailing trim (no regular expression): a final carriage return
+    # is data and stops it.
+    return F.split(F.rtrim(_col(value), F.lit(",")), ",", -1)
 
 
 def date_field(fields) -> Column:
@@ -43,6 +41,12 @@ def date_field(fields) -> Column:
     return _col(fields).getItem(0)
 
 
+def line_date(value) -> Column:
+    """The date field of a raw line without splitting it: the text before the
+    first comma (dropping trailing commas never changes the first field)."""
+    return F.substring_index(_col(value), ",", 1)
+
+
 def item_fields(fields) -> Column:
     """All fields after the first, in order: the basket's items."""
     f = _col(fields)
@@ -56,7 +60,7 @@ def month_of_date_text(date_text) -> Column:
     the month is null.  Nothing is validated or padded, so ``2024-05-08``
     gives ``2024-05`` and ``2023-13-2`` gives ``2023-13``.
     """
-    stripped = F.regexp_replace(_col(date_text), _TRAILING_DASHES, "")
+    stripped = F.rtrim(_col(date_text), F.lit("-"))
     return F.when(F.instr(stripped, "-") > 0, F.substring_index(stripped, "-", 2))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.columns import date_field, item_fields, line_fields, month_of_date_text
+from cartlens.functions.columns import item_fields, line_date, line_fields, month_of_date_text
 
 LINE_KEY = ("source_path", "line_no")
 
@@ -19,16 +19,17 @@ LINE_KEY = ("source_path", "line_no")
 def log_lines(till_log: DataFrame, keep_empty: bool = True) -> DataFrame:
     """One row per log line (source_path, line_no, value).
 
-    A file loaded twice repeats its rows exactly; those repeats are one line.
-    A copy of a file under another path is a different line.  The shuffle is
-    on the line key, and map-side partial aggregation collapses repeats
-    before it, so even a line repeated very many times costs one row per map
-    task.
+    A file loaded twice repeats its rows exactly (rows sharing a line key are
+    copies), so those repeats are one line; a copy of a file under another
+    path is a different line.  De-duplicating the whole (key, value) row is a
+    hash aggregate without aggregate functions: map-side partial aggregation
+    collapses repeats before the shuffle, so even a line repeated very many
+    times costs one row per map task.
     """
     lines = till_log.select(*LINE_KEY, "value")
     if not keep_empty:
         lines = lines.where(F.col("value") != "")
-    return lines.dropDuplicates(list(LINE_KEY))
+    return lines.distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -40,15 +41,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     has fewer than two dash-separated fields.
     """
     keep = [c for c in lines.columns if c != "value"]
-    fields = line_fields("value")
     return (
         lines.where(F.col("value") != "")
-        .select(*keep, fields.alias("_f"))
-        .select(*keep, date_field("_f").alias("date_text"), item_fields("_f").alias("items"))
+        .select(*keep, line_date("value").alias("date_text"), item_fields(line_fields("value")).alias("items"))
         .select(*keep, "date_text", month_of_date_text("date_text").alias("month"), "items")
     )
 
 
+# Generators over item arrays use the outer forms and drop the null row they
+# give for an empty array.  The plain forms make the optimizer add a
+# ``size(items) > 0`` filter below the projection that builds ``items``,
+# which repeats the line split for every basket; parsed items are never null,
+# so both forms give the same rows.
+
+
+def explode_each(items, name: str = "item"):
+    """(generator column, filter) exploding ``items`` into ``name``."""
+    return F.explode_outer(items).alias(name), F.col(name).isNotNull()
+
+
+def posexplode_each(items, pos: str = "pos", name: str = "item"):
+    """(generator column, filter) position-exploding ``items``."""
+    return F.posexplode_outer(items).alias(pos, name), F.col(pos).isNotNull()
+
+
 def log_baskets(till_log: DataFrame) -> DataFrame:
     """The basket table of a till log: source_path, line_no, date_text, month, items."""
     return parse_lines(log_lines(till_log, keep_empty=False))
@@ -56,12 +72,14 @@ def log_baskets(till_log: DataFrame) -> DataFrame:
 
 def explode_items(baskets: DataFrame, keep=LINE_KEY) -> DataFrame:
     """One row per item occurrence: the kept columns, ``pos`` (0-based) and ``item``."""
-    return baskets.select(*keep, F.posexplode("items").alias("pos", "item"))
+    gen, present = posexplode_each("items")
+    return baskets.select(*keep, gen).where(present)
 
 
 def monthly_item_rows(baskets: DataFrame) -> DataFrame:
     """One (month, item) row per occurrence in baskets that have a month."""
-    return baskets.where(F.col("month").isNotNull()).select("month", F.explode("items").alias("item"))
+    gen, present = explode_each("items")
+    return baskets.where(F.col("month").isNotNull()).select("month", gen).where(present)
 
 
 def positional_pairs(baskets: DataFrame, keep=(), items: str = "items") -> DataFrame:
@@ -75,11 +93,15 @@ def positional_pairs(baskets: DataFrame, keep=(), items: str = "items") -> DataF
     array.
     """
     keep = list(keep)
-    first = baskets.select(*keep, items, F.posexplode(items).alias("i", "antecedent"))
+    gen, present = posexplode_each(items, "i", "antecedent")
+    first = baskets.select(*keep, items, gen).where(present)
     rest = F.slice(items, F.col("i") + 2, F.size(items) - F.col("i") - 1)
-    return first.select(
-        *keep, "i", "antecedent", F.posexplode(rest).alias("_k", "consequent")
-    ).select(*keep, "i", (F.col("i") + F.col("_k") + 1).alias("j"), "antecedent", "consequent")
+    gen2, present2 = posexplode_each(rest, "_k", "consequent")
+    return (
+        first.select(*keep, "i", "antecedent", gen2)
+        .where(present2)
+        .select(*keep, "i", (F.col("i") + F.col("_k") + 1).alias("j"), "antecedent", "consequent")
+    )
 
 
 def item_pairs(baskets: DataFrame) -> DataFrame:
@@ -95,10 +117,11 @@ def tagged_rows(baskets: DataFrame) -> DataFrame:
     its pairs with every later position.  The kind comes from the generator
     position, never from the item text, so an item such as ``fq:x`` is data.
     """
-    first = baskets.select("items", F.posexplode("items").alias("i", "antecedent"))
+    gen, present = posexplode_each("items", "i", "antecedent")
+    first = baskets.select("items", gen).where(present)
     later = F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1)
     with_self = F.concat(F.array(F.lit(None).cast("string")), later)
-    return first.select("antecedent", F.posexplode(with_self).alias("_k", "consequent")).select(
+    return first.select("antecedent", F.posexplode_outer(with_self).alias("_k", "consequent")).select(
         F.when(F.col("_k") == 0, F.lit("fq")).otherwise(F.lit("rule")).alias("kind"),
         "antecedent",
         "consequent",
@@ -112,7 +135,8 @@ def filter_by_kind(tagged: DataFrame, kind: str = "rule") -> DataFrame:
 
 def sql_item_names(spark: SparkSession, baskets: DataFrame, view: str = "item") -> DataFrame:
     """Register a view of (month, name) item occurrences and select the names through SQL."""
-    baskets.select("month", F.explode("items").alias("name")).createOrReplaceTempView(view)
+    gen, present = explode_each("items", "name")
+    baskets.select("month", gen).where(present).createOrReplaceTempView(view)
     return spark.sql(f"SELECT name FROM `{view}`")
 
 

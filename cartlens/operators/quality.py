@@ -118,7 +118,8 @@ def normalized_monthly_item_counts(baskets: DataFrame) -> DataFrame:
     raw = (
         baskets.select(normalized_month(F.col("date_text")).alias("month"), "items")
         .where(F.col("month").isNotNull())
-        .select("month", F.explode("items").alias("raw_item"))
+        .select("month", F.explode_outer("items").alias("raw_item"))
+        .where(F.col("raw_item").isNotNull())
         .groupBy("month", "raw_item")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -14,10 +14,10 @@ subqueries evaluated once by Spark, never driver-side constants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.baskets import positional_pairs, tagged_rows
+from cartlens.operators.baskets import explode_each, positional_pairs, tagged_rows
 from cartlens.operators.sales import item_counts, top_k_per_group
 
 PAIR_KEY = ("antecedent", "consequent")
@@ -121,8 +121,10 @@ def rules_per_month(baskets: DataFrame) -> DataFrame:
     pairs = positional_pairs(dated, keep=["month"]).groupBy("month", *PAIR_KEY).agg(
         F.count(F.lit(1)).alias("pair_count")
     )
+    gen, present = explode_each("items", "antecedent")
     ante = (
-        dated.select("month", F.explode("items").alias("antecedent"))
+        dated.select("month", gen)
+        .where(present)
         .groupBy("month", "antecedent")
         .agg(F.count(F.lit(1)).alias("antecedent_count"))
     )
@@ -151,9 +153,11 @@ def basket_item_sets(baskets: DataFrame) -> DataFrame:
 
 def baskets_holding(baskets: DataFrame) -> DataFrame:
     """For each item, the number of baskets holding it (``basket_count``)."""
+    gen, present = explode_each("items")
     return (
         basket_item_sets(baskets)
-        .select(F.explode("items").alias("item"))
+        .select(gen)
+        .where(present)
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("basket_count"))
     )

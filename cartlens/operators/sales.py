@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.operators.baskets import monthly_item_rows
+from cartlens.operators.baskets import explode_each, monthly_item_rows
 from cartlens.operators.joins import broadcast_if_small
 
 
@@ -22,11 +22,8 @@ def monthly_item_counts(baskets: DataFrame) -> DataFrame:
 
 def item_counts(baskets: DataFrame) -> DataFrame:
     """Occurrences of each item over all baskets (not baskets holding it)."""
-    return (
-        baskets.select(F.explode("items").alias("item"))
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("item_count"))
-    )
+    gen, present = explode_each("items")
+    return baskets.select(gen).where(present).groupBy("item").agg(F.count(F.lit(1)).alias("item_count"))
 
 
 def price_catalog(prices: DataFrame) -> DataFrame:

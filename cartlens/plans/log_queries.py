@@ -103,8 +103,10 @@ def monthly_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Distinct items via a (month, item) pre-aggregate: no per-month set is
     # ever held in one place.
+    gen, present = B.explode_each("items")
     distinct = (
-        b.select("month", F.explode("items").alias("item"))
+        b.select("month", gen)
+        .where(present)
         .distinct()
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("distinct_items"))

@@ -121,10 +121,12 @@ def _counts_with_basket_total(baskets: DataFrame) -> DataFrame:
     its 'fq' record followed by its 'rule' records with every later item.
     """
     none = F.array(F.lit(None).cast("string"))
-    first = baskets.select("items", F.posexplode(F.concat(none, F.col("items"))).alias("p", "antecedent"))
+    # Outer generators: see ``cartlens.operators.baskets``; both arrays here
+    # always hold at least one element.
+    first = baskets.select("items", F.posexplode_outer(F.concat(none, F.col("items"))).alias("p", "antecedent"))
     later = F.slice("items", F.col("p") + 1, F.size("items") - F.col("p"))
     second = F.when(F.col("p") == 0, none).otherwise(F.concat(none, later))
-    rows = first.select("p", "antecedent", F.posexplode(second).alias("k", "consequent")).select(
+    rows = first.select("p", "antecedent", F.posexplode_outer(second).alias("k", "consequent")).select(
         F.when(F.col("p") == 0, F.lit("baskets")).when(F.col("k") == 0, F.lit("fq")).otherwise(F.lit("rule")).alias(
             "kind"
         ),
