@@ -82,20 +82,18 @@ def monthly_item_rows(baskets: DataFrame) -> DataFrame:
     return baskets.where(F.col("month").isNotNull()).select("month", gen).where(present)
 
 
-def positional_pairs(baskets: DataFrame, keep=(), items: str = "items") -> DataFrame:
-    """Every pair of positions i < j of each basket: kept columns, i, j,
-    antecedent = items[i], consequent = items[j].
+# Baskets with more items than this get their pairs from the block join
+# below instead of one task's generator.
+LARGE_BASKET_ITEMS = 2048
+PAIR_BLOCK = 512
 
-    Order matters and repeats count: ``a,b,b`` gives (a,b) twice and (b,b)
-    once.  Two nested generators stream the n(n-1)/2 pairs of a basket
-    straight into whatever consumes them (usually a partial aggregate), so a
-    basket of several hundred items never materialises its pairs as one
-    array.
-    """
+
+def _generated_pairs(baskets: DataFrame, keep, items, max_items):
     keep = list(keep)
-    gen, present = posexplode_each(items, "i", "antecedent")
-    first = baskets.select(*keep, items, gen).where(present)
-    rest = F.slice(items, F.col("i") + 2, F.size(items) - F.col("i") - 1)
+    source = F.col(items) if max_items is None else F.when(F.size(items) <= max_items, F.col(items))
+    gen, present = posexplode_each(source, "i", "antecedent")
+    first = baskets.select(*keep, F.col(items).alias("_items"), gen).where(present)
+    rest = F.slice("_items", F.col("i") + 2, F.size("_items") - F.col("i") - 1)
     gen2, present2 = posexplode_each(rest, "_k", "consequent")
     return (
         first.select(*keep, "i", "antecedent", gen2)
@@ -104,6 +102,75 @@ def positional_pairs(baskets: DataFrame, keep=(), items: str = "items") -> DataF
     )
 
 
+def _block_join_pairs(baskets: DataFrame, keep, key, items, min_items, block):
+    """Pairs of baskets with more than ``min_items`` items, spread over tasks.
+
+    Positions are cut into blocks of ``block``.  Every occurrence is copied
+    to the block pairs it takes part in, as the earlier side (its block with
+    each later or equal block) and as the later side; an equi-join on
+    (basket key, left block, right block) then meets each block pair in its
+    own group.  About n²/block rows are shuffled for a basket of n items,
+    and no task handles more than block² candidate pairs of one basket.
+    """
+    keep, key = list(keep), list(key)
+    cols = list(dict.fromkeys(key + keep))
+    big = F.when(F.size(items) > min_items, F.col(items))
+    gen, present = posexplode_each(big, "pos", "item")
+    occ = baskets.select(*cols, F.size(items).alias("_n"), gen).where(present)
+    occ = occ.withColumn("_b", F.floor(F.col("pos") / block).cast("int")).withColumn(
+        "_nb", F.ceil(F.col("_n") / block).cast("int")
+    )
+    left = occ.select(
+        *cols,
+        F.col("pos").alias("i"),
+        F.col("item").alias("antecedent"),
+        F.col("_b").alias("_lb"),
+        F.explode(F.sequence("_b", F.col("_nb") - 1)).alias("_rb"),
+    )
+    right = occ.select(
+        *[F.col(c).alias("_r_" + c) for c in key],
+        F.col("pos").alias("j"),
+        F.col("item").alias("consequent"),
+        F.explode(F.sequence(F.lit(0), "_b")).alias("_lb2"),
+        F.col("_b").alias("_rb2"),
+    )
+    cond = [left[c].eqNullSafe(right["_r_" + c]) for c in key] + [
+        left["_lb"] == right["_lb2"],
+        left["_rb"] == right["_rb2"],
+        left["i"] < right["j"],
+    ]
+    return left.join(right, cond).select(*keep, "i", "j", "antecedent", "consequent")
+
+
+def _basket_key(baskets: DataFrame):
+    for key in (list(LINE_KEY), ["receipt_id"]):
+        if all(c in baskets.columns for c in key):
+            return key
+    return None
+
+
+def positional_pairs(baskets: DataFrame, keep=(), items: str = "items",
+                     large_basket_items: int | None = LARGE_BASKET_ITEMS, block: int = PAIR_BLOCK) -> DataFrame:
+    """Every pair of positions i < j of each basket: kept columns, i, j,
+    antecedent = items[i], consequent = items[j].
+
+    Order matters and repeats count: ``a,b,b`` gives (a,b) twice and (b,b)
+    once.  Two nested generators stream the n(n-1)/2 pairs of a basket
+    straight into whatever consumes them (usually a partial aggregate), so a
+    basket of several hundred items never materialises its pairs as one
+    array.  Baskets above ``large_basket_items`` items (when the baskets
+    carry a key: source_path and line_no, or receipt_id) are instead split
+    into position blocks and paired through a join, so one huge basket
+    cannot pin its quadratic work on a single task.
+    """
+    key = _basket_key(baskets)
+    if large_basket_items is None or key is None:
+        return _generated_pairs(baskets, keep, items, None)
+    small = _generated_pairs(baskets, keep, items, large_basket_items)
+    large = _block_join_pairs(baskets, keep, key, items, large_basket_items, block)
+    return small.unionByName(large)
+
+
 def item_pairs(baskets: DataFrame) -> DataFrame:
     """Positional pairs with their basket key: source_path, line_no, i, j, antecedent, consequent."""
     return positional_pairs(baskets, keep=LINE_KEY)

@@ -147,8 +147,10 @@ def rules_per_month(baskets: DataFrame) -> DataFrame:
 
 
 def basket_item_sets(baskets: DataFrame) -> DataFrame:
-    """Each basket's distinct items in first-seen order, as ``items``."""
-    return baskets.select(F.array_distinct("items").alias("items"))
+    """Each basket's distinct items in first-seen order, as ``items``, with
+    the basket key columns when the baskets have them."""
+    key = [c for c in ("source_path", "line_no", "receipt_id") if c in baskets.columns]
+    return baskets.select(*key, F.array_distinct("items").alias("items"))
 
 
 def baskets_holding(baskets: DataFrame) -> DataFrame:

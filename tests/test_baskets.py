@@ -1,5 +1,7 @@
 """Parsing lines into baskets and the row generators built on them."""
 
+import pytest
+
 from cartlens.operators import baskets as B
 from tests.builders import ORDERED, SAMPLE, rows, till_log, till_log_rows
 
@@ -105,3 +107,25 @@ def test_scan_prefixes_repeats_per_matching_prefix(spark):
     got = scan_prefixes(lines, ["tills/s001/", "tills/s001/2024-", "tills/s001/"]).select("path_arg", "value")
     assert rows(got) == [("tills/s001/", "x"), ("tills/s001/", "x"), ("tills/s001/2024-", "x")]
     assert scan_prefixes(lines, []).count() == 0
+
+
+@pytest.mark.parametrize("threshold,block", [(3, 2), (4, 3), (1, 1), (8, 5), (0, 4)])
+def test_block_join_pairs_match_generated_pairs(spark, threshold, block):
+    lines = ["2016-1-1," + ",".join(f"i{k % 7}" for k in range(n)) for n in (0, 1, 2, 3, 5, 9, 17, 40)]
+    b = B.log_baskets(till_log(spark, lines + ["x,a,b,a,c", "2016-1-2,,,x,"]))
+    want = rows(B.positional_pairs(b, keep=B.LINE_KEY, large_basket_items=None))
+    got = rows(B.positional_pairs(b, keep=B.LINE_KEY, large_basket_items=threshold, block=block))
+    assert got == want
+
+
+def test_block_join_pairs_for_receipt_baskets(spark):
+    from cartlens.operators.receipts import receipt_baskets
+    from tests.builders import receipts
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    lt = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    b = receipt_baskets(receipts(spark, [(1, k, None, t, f"x{k % 3}", lt) for k in range(1, 30)]))
+    want = rows(B.positional_pairs(b, large_basket_items=None), "antecedent", "consequent")
+    got = rows(B.positional_pairs(b, large_basket_items=5, block=4), "antecedent", "consequent")
+    assert got == want and len(got) == 29 * 28 // 2
