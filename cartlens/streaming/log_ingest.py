@@ -53,7 +53,7 @@ def log_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
 
 
 def start_log_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                     available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                     available_now: bool = True, month_writers: int = 4) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the two sinks: baskets (partitioned by month) and quarantine."""
     lines = log_file_stream(spark, landing_dir)
 
@@ -64,7 +64,12 @@ def start_log_ingest(spark: SparkSession, landing_dir: str, table_dir: str, chec
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
         return w.start()
 
-    baskets = _start(validated_baskets(lines), table_dir, checkpoint_dir + "/baskets", "month")
+    # Each month is written by at most ``month_writers`` tasks per micro-batch
+    # (the path salt keeps one busy month from landing on a single task).
+    salt = F.pmod(F.xxhash64("source_path"), F.lit(month_writers))
+    baskets = _start(
+        validated_baskets(lines).repartition(F.col("month"), salt), table_dir, checkpoint_dir + "/baskets", "month"
+    )
     quarantine = _start(undated_lines(lines), table_dir + "_quarantine", checkpoint_dir + "/quarantine")
     return baskets, quarantine
 
