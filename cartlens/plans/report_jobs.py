@@ -264,4 +264,4 @@ def run_spark_monthly_counts_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_spark_rule_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark_rule_report_job(spark, parse_lines(log_lines(till_log(spark, data_dir))), show=False)
+    return spark_rule_report_job(spark, parse_lines(log_lines(till_log(spark, data_dir))))

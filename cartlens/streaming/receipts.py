@@ -259,19 +259,27 @@ def daily_item_counts(lines: DataFrame, lateness: str = "24 hours") -> DataFrame
         .dropDuplicatesWithinWatermark(LINE_ID)
         .groupBy(F.window("sale_time", "1 day").alias("day"), "item")
         .agg(F.count(F.lit(1)).alias("item_count"))
-        .select(F.to_date(F.col("day.start")).alias("sale_day"), "item", "item_count")
+        .select(
+            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")).alias("sale_day"),
+            "item",
+            "item_count",
+        )
     )
 
 
 def start_daily_item_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
                             lateness: str = "24 hours", available_now: bool = True) -> StreamingQuery:
-    """Closed days' item counts appended to a Parquet file sink partitioned by day."""
+    """Closed days' item counts appended to a Parquet file sink partitioned by
+    sale month (each month's closed days written by one task per batch)."""
     use_disk_state_store(spark)
+    closed = daily_item_counts(receipt_line_stream(spark, source_dir), lateness).withColumn(
+        "sale_month", F.substring(F.col("sale_day").cast("string"), 1, 7)
+    )
     writer = (
-        daily_item_counts(receipt_line_stream(spark, source_dir), lateness)
+        closed.repartition("sale_month")
         .writeStream.format("parquet")
         .outputMode("append")
-        .partitionBy("sale_day")
+        .partitionBy("sale_month")
         .option("checkpointLocation", checkpoint_dir)
         .option("path", output_dir)
     )
