@@ -60,21 +60,41 @@ def lookup_prices(prices: DataFrame, max_rows: int | None = None) -> DataFrame:
     return broadcast_if_small(catalog, size_source=prices, **kwargs)
 
 
-def priced_items(baskets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each monthly occurrence with its byte-exact price, null when unpriced."""
-    return monthly_item_rows(baskets).join(lookup_prices(prices), "item", "left").select("month", "item", "price")
+ON_MISSING = ("null", "drop", "error")
+
+
+def _missing_price(priced: DataFrame, on_missing: str) -> DataFrame:
+    """Apply the unpriced-item policy: keep a null price, drop the row, or fail
+    naming the item (checked when the price column is read)."""
+    if on_missing == "null":
+        return priced
+    if on_missing == "drop":
+        return priced.where(F.col("price").isNotNull())
+    if on_missing == "error":
+        guarded = F.coalesce(
+            F.col("price"), F.raise_error(F.concat(F.lit("no price for sold item: "), F.col("item"))).cast("long")
+        )
+        return priced.withColumn("price", guarded)
+    raise ValueError(f"on_missing is one of {ON_MISSING}")
+
 
+def priced_items(baskets: DataFrame, prices: DataFrame, on_missing: str = "null") -> DataFrame:
+    """Each monthly occurrence with its byte-exact price, null when unpriced
+    (or dropped, or a failure, by ``on_missing``)."""
+    priced = monthly_item_rows(baskets).join(lookup_prices(prices), "item", "left")
+    return _missing_price(priced, on_missing).select("month", "item", "price")
 
-def attach_price(counts: DataFrame, prices: DataFrame, count_col: str = "item_count") -> DataFrame:
+
+def attach_price(counts: DataFrame, prices: DataFrame, count_col: str = "item_count", on_missing: str = "null") -> DataFrame:
     """Add ``price`` and ``revenue = count × price`` (null without a price)."""
-    return counts.join(lookup_prices(prices), "item", "left").withColumn(
-        "revenue", (F.col(count_col) * F.col("price")).cast("long")
-    )
+    priced = _missing_price(counts.join(lookup_prices(prices), "item", "left"), on_missing)
+    return priced.withColumn("revenue", (F.col(count_col) * F.col("price")).cast("long"))
 
 
-def monthly_item_revenue(baskets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Units, unit price and revenue per month and item; revenue null without a price."""
-    return attach_price(monthly_item_counts(baskets), prices).select(
+def monthly_item_revenue(baskets: DataFrame, prices: DataFrame, on_missing: str = "null") -> DataFrame:
+    """Units, unit price and revenue per month and item; revenue null without
+    a price unless ``on_missing`` drops such rows or fails on them."""
+    return attach_price(monthly_item_counts(baskets), prices, on_missing=on_missing).select(
         "month", "item", "item_count", "price", "revenue"
     )
 

@@ -127,3 +127,13 @@ def test_top_rules_keep_ties(ordered):
 def test_preview_order(ordered):
     got = [(r["antecedent"], r["consequent"]) for r in R.preview(R.association_rules(ordered), 3).collect()]
     assert got == [("pane", "latte"), ("pesce", "vino"), ("latte", "pane")]
+
+
+def test_unpriced_policies(spark, sample):
+    p = prices(spark, SAMPLE_PRICES)
+    assert S.priced_items(sample, p, "drop").where("item = 'fish'").count() == 0
+    assert S.priced_items(sample, p).where("item = 'fish' AND price IS NULL").count() == 3
+    with pytest.raises(Exception, match="no price for sold item: fish"):
+        S.monthly_item_revenue(sample, p, "error").collect()
+    with pytest.raises(ValueError):
+        S.priced_items(sample, p, "ignore")
