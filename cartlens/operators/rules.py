@@ -239,3 +239,50 @@ def top_rules_per_antecedent(rules: DataFrame, k: int = 5) -> DataFrame:
 def preview(rules: DataFrame, n: int = 20) -> DataFrame:
     """The first n rules by pair count descending, then antecedent and consequent."""
     return rules.orderBy(F.col("pair_count").desc(), "antecedent", "consequent").limit(n)
+
+
+def monthly_set_rules_with_lift(baskets: DataFrame) -> DataFrame:
+    """Set-based rules with lift computed within each month.
+
+    Per month (baskets with a month only): pair_count = baskets holding both
+    items, antecedent_count and consequent_count = baskets holding each,
+    support over the month's baskets, confidence and lift.  Unordered pairs
+    are counted once per basket and mirrored, as in ``set_pair_counts``.
+    """
+    dated = baskets.where(F.col("month").isNotNull())
+    key = [c for c in ("source_path", "line_no", "receipt_id") if c in dated.columns]
+    sets = dated.select(*key, "month", F.array_distinct("items").alias("items"))
+    unordered = positional_pairs(sets, keep=["month"]).select(
+        "month", F.least("antecedent", "consequent").alias("a"), F.greatest("antecedent", "consequent").alias("b")
+    )
+    counts = unordered.groupBy("month", "a", "b").agg(F.count(F.lit(1)).alias("pair_count"))
+    flip = F.explode(
+        F.array(
+            F.struct(F.col("a").alias("antecedent"), F.col("b").alias("consequent")),
+            F.struct(F.col("b").alias("antecedent"), F.col("a").alias("consequent")),
+        )
+    )
+    pairs = counts.select("month", flip.alias("_p"), "pair_count").select(
+        "month", "_p.antecedent", "_p.consequent", "pair_count"
+    )
+    gen, present = explode_each("items")
+    holding = sets.select("month", gen).where(present).groupBy("month", "item").agg(
+        F.count(F.lit(1)).alias("holding")
+    )
+    per_month = dated.groupBy("month").agg(F.count(F.lit(1)).alias("baskets"))
+    ante = holding.select("month", F.col("item").alias("antecedent"), F.col("holding").alias("antecedent_count"))
+    cons = holding.select("month", F.col("item").alias("consequent"), F.col("holding").alias("consequent_count"))
+    j = pairs.join(ante, ["month", "antecedent"]).join(cons, ["month", "consequent"]).join(per_month, "month")
+    lift = (F.col("pair_count").cast("double") * F.col("baskets").cast("double")) / (
+        F.col("antecedent_count").cast("double") * F.col("consequent_count").cast("double")
+    )
+    return j.select(
+        "month",
+        *PAIR_KEY,
+        "pair_count",
+        "antecedent_count",
+        "consequent_count",
+        percent("pair_count", "baskets").alias("support_pct"),
+        percent("pair_count", "antecedent_count").alias("confidence_pct"),
+        lift.alias("lift"),
+    )

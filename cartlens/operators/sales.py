@@ -140,3 +140,21 @@ def top_revenue_item_per_month(baskets: DataFrame, prices: DataFrame) -> DataFra
     """Each month's highest-revenue priced items, ties kept."""
     rev = monthly_item_revenue(baskets, prices).where(F.col("revenue").isNotNull())
     return top_k_per_group(rev, "month", "revenue", 1).select("month", "item", "item_count", "revenue")
+
+
+def store_of_path(source_path) -> "F.Column":
+    """The till folder a log file sits in: the second path segment
+    (``tills/s001/2024-05/t0001.log`` gives ``s001``), null if absent."""
+    return F.get(F.split(source_path, "/", -1), 1)
+
+
+def store_monthly_item_counts(baskets: DataFrame) -> DataFrame:
+    """Units per store, month and item (baskets with a month only)."""
+    gen, present = explode_each("items")
+    return (
+        baskets.where(F.col("month").isNotNull())
+        .select(store_of_path(F.col("source_path")).alias("store"), "month", gen)
+        .where(present)
+        .groupBy("store", "month", "item")
+        .agg(F.count(F.lit(1)).alias("item_count"))
+    )

@@ -292,3 +292,13 @@ def scan_multi_path(spark: SparkSession, data_dir: str, prefixes=DEFAULT_PREFIXE
     return scan_prefixes(B.log_lines(till_log(spark, data_dir)), prefixes).select(
         "path_arg", "source_path", "line_no", "value"
     )
+
+
+def monthly_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set-based rules with lift within each month, to spot seasonal pairs."""
+    return R.monthly_set_rules_with_lift(log_baskets(spark, data_dir))
+
+
+def store_monthly_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per store, month and item."""
+    return S.store_monthly_item_counts(log_baskets(spark, data_dir))

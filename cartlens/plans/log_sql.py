@@ -387,3 +387,25 @@ FROM baskets WHERE month IS NOT NULL
 """
 
 MONTHLY_COUNTS_MERGE_JOB_SQL = MONTHLY_ITEM_COUNTS_SQL
+
+MONTHLY_PAIR_LIFT_SQL = LOG_BASKETS_CTE + """
+, ms AS (SELECT DISTINCT source_path, line_no, month, item FROM occurrences WHERE month IS NOT NULL),
+mp AS (
+  SELECT a.month, a.item AS antecedent, b.item AS consequent, count(*) AS pair_count
+  FROM ms a JOIN ms b ON a.source_path = b.source_path AND a.line_no = b.line_no AND a.item <> b.item
+  GROUP BY 1, 2, 3
+),
+mh AS (SELECT month, item, count(*) AS n FROM ms GROUP BY 1, 2),
+mb AS (SELECT month, count(*) AS n FROM baskets WHERE month IS NOT NULL GROUP BY 1)
+SELECT p.month, p.antecedent, p.consequent, p.pair_count, ha.n AS antecedent_count, hc.n AS consequent_count,
+       p.pair_count / b.n * 100 AS support_pct, p.pair_count / ha.n * 100 AS confidence_pct,
+       p.pair_count * b.n / (ha.n * hc.n) AS lift
+FROM mp p JOIN mh ha ON ha.month = p.month AND ha.item = p.antecedent
+JOIN mh hc ON hc.month = p.month AND hc.item = p.consequent
+JOIN mb b ON b.month = p.month
+"""
+
+STORE_MONTHLY_ITEM_COUNTS_SQL = LOG_BASKETS_CTE + """
+SELECT string_split(source_path, '/')[2] AS store, month, item, count(*) AS item_count
+FROM occurrences WHERE month IS NOT NULL GROUP BY 1, 2, 3
+"""
