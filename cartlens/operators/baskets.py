@@ -117,8 +117,12 @@ def _block_join_pairs(baskets: DataFrame, keep, key, items, min_items, block):
     big = F.when(F.size(items) > min_items, F.col(items))
     gen, present = posexplode_each(big, "pos", "item")
     occ = baskets.select(*cols, F.size(items).alias("_n"), gen).where(present)
-    occ = occ.withColumn("_b", F.floor(F.col("pos") / block).cast("int")).withColumn(
-        "_nb", F.ceil(F.col("_n") / block).cast("int")
+    # Shuffled once by (basket, block): both sides of the join below read this
+    # one exchange, and a huge basket's blocks land on different tasks.
+    occ = (
+        occ.withColumn("_b", F.floor(F.col("pos") / block).cast("int"))
+        .withColumn("_nb", F.ceil(F.col("_n") / block).cast("int"))
+        .repartition(*key, "_b")
     )
     left = occ.select(
         *cols,

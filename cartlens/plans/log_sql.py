@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the till log analyses.
+"""Oracle SQL (DuckDB dialect) for the till log analyses.
 
 Each constant states, over the raw tables registered as views under their
 own names, what one analysis in ``log_queries`` returns.  They are written

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the receipt analyses; see ``log_sql``."""
+"""Oracle SQL (DuckDB dialect) for the receipt analyses; see ``log_sql``."""
 
 from cartlens.plans.log_sql import LOG_BASKETS_CTE
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL, compared with DuckDB over the same tables."""
+"""Every query with oracle SQL, compared with DuckDB over the same tables."""
 
 import os
 
@@ -36,6 +36,6 @@ CASES = _cases()
 
 @pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, sql, folder):
+def test_matches_oracle_sql(spark, name, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(_query(name)(spark, data_dir), duck(data_dir), sql)
