@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from cartlens.functions.columns import item_fields, line_date, line_fields, month_of_date_text
 
 LINE_KEY = ("source_path", "line_no")
+BASKET_COLUMNS = ("source_path", "line_no", "date_text", "month", "items")
+# Parsed log baskets also carry the raw line's length, an upper bound on the
+# number of items: a cheap first test before counting items of long lines.
+LINE_CHARS = "line_chars"
 
 
 def log_lines(till_log: DataFrame, keep_empty: bool = True) -> DataFrame:
@@ -43,8 +47,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     keep = [c for c in lines.columns if c != "value"]
     return (
         lines.where(F.col("value") != "")
-        .select(*keep, line_date("value").alias("date_text"), item_fields(line_fields("value")).alias("items"))
-        .select(*keep, "date_text", month_of_date_text("date_text").alias("month"), "items")
+        .select(
+            *keep,
+            line_date("value").alias("date_text"),
+            item_fields(line_fields("value")).alias("items"),
+            F.length("value").alias(LINE_CHARS),
+        )
+        .select(*keep, "date_text", month_of_date_text("date_text").alias("month"), "items", LINE_CHARS)
     )
 
 
@@ -88,9 +97,16 @@ LARGE_BASKET_ITEMS = 2048
 PAIR_BLOCK = 512
 
 
+def _fits(baskets: DataFrame, items, max_items):
+    small = F.size(items) <= max_items
+    if LINE_CHARS in baskets.columns:
+        small = (F.col(LINE_CHARS) <= max_items) | small
+    return small
+
+
 def _generated_pairs(baskets: DataFrame, keep, items, max_items):
     keep = list(keep)
-    source = F.col(items) if max_items is None else F.when(F.size(items) <= max_items, F.col(items))
+    source = F.col(items) if max_items is None else F.when(_fits(baskets, items, max_items), F.col(items))
     gen, present = posexplode_each(source, "i", "antecedent")
     first = baskets.select(*keep, F.col(items).alias("_items"), gen).where(present)
     rest = F.slice("_items", F.col("i") + 2, F.size("_items") - F.col("i") - 1)
@@ -114,7 +130,7 @@ def _block_join_pairs(baskets: DataFrame, keep, key, items, min_items, block):
     """
     keep, key = list(keep), list(key)
     cols = list(dict.fromkeys(key + keep))
-    big = F.when(F.size(items) > min_items, F.col(items))
+    big = F.when(~_fits(baskets, items, min_items), F.col(items))
     gen, present = posexplode_each(big, "pos", "item")
     occ = baskets.select(*cols, F.size(items).alias("_n"), gen).where(present)
     # Shuffled once by (basket, block): both sides of the join below read this

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.baskets import explode_each, positional_pairs, tagged_rows
+from cartlens.operators.baskets import LINE_CHARS, explode_each, positional_pairs, tagged_rows
 from cartlens.operators.sales import item_counts, top_k_per_group
 
 PAIR_KEY = ("antecedent", "consequent")
@@ -149,7 +149,7 @@ def rules_per_month(baskets: DataFrame) -> DataFrame:
 def basket_item_sets(baskets: DataFrame) -> DataFrame:
     """Each basket's distinct items in first-seen order, as ``items``, with
     the basket key columns when the baskets have them."""
-    key = [c for c in ("source_path", "line_no", "receipt_id") if c in baskets.columns]
+    key = [c for c in ("source_path", "line_no", "receipt_id", LINE_CHARS) if c in baskets.columns]
     return baskets.select(*key, F.array_distinct("items").alias("items"))
 
 
@@ -250,7 +250,7 @@ def monthly_set_rules_with_lift(baskets: DataFrame) -> DataFrame:
     are counted once per basket and mirrored, as in ``set_pair_counts``.
     """
     dated = baskets.where(F.col("month").isNotNull())
-    key = [c for c in ("source_path", "line_no", "receipt_id") if c in dated.columns]
+    key = [c for c in ("source_path", "line_no", "receipt_id", LINE_CHARS) if c in dated.columns]
     sets = dated.select(*key, "month", F.array_distinct("items").alias("items"))
     unordered = positional_pairs(sets, keep=["month"]).select(
         "month", F.least("antecedent", "consequent").alias("a"), F.greatest("antecedent", "consequent").alias("b")

@@ -31,7 +31,7 @@ def scan_basket_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per non-empty log line: date text, month and ordered items."""
-    return log_baskets(spark, data_dir)
+    return log_baskets(spark, data_dir).select(*B.BASKET_COLUMNS)
 
 
 def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
