@@ -149,3 +149,33 @@ def test_text_input_reads_every_location(spark, scratch):
     out = os.path.join(scratch, "twice")
     got = J.monthly_item_count_job(spark, [folder, folder], out, input_format="text")
     assert rows(got, "item", "item_count") == [("a", 4), ("b", 2)]
+
+
+def _java_float_text(x):
+    """A 32-bit float as Java prints it, from numpy's shortest round trip."""
+    import numpy as np
+
+    x = np.float32(x)
+    a = abs(float(x))
+    if a != 0 and (a < 1e-3 or a >= 1e7):
+        mantissa, exp = np.format_float_scientific(x, unique=True, trim="k").split("e")
+        mantissa = mantissa + "0" if mantissa.endswith(".") else mantissa
+        mantissa = mantissa if "." in mantissa else mantissa + ".0"
+        return f"{mantissa}E{int(exp)}"
+    text = np.format_float_positional(x, unique=True, trim="k")
+    text = text + "0" if text.endswith(".") else text
+    return text if "." in text else text + ".0"
+
+
+@pytest.mark.parametrize("denominator", [18, 147236, 7])
+def test_float32_support_text_is_shortest_round_trip(spark, denominator):
+    import numpy as np
+
+    from cartlens.functions.columns import float32_percent, float32_text
+
+    df = spark.range(1, 20001).select(
+        F.col("id").alias("n"), float32_text(float32_percent("id", F.lit(denominator))).alias("s")
+    )
+    for r in df.collect():
+        q = np.float32(np.float32(r["n"]) / np.float32(denominator)) * np.float32(100)
+        assert r["s"] == _java_float_text(q), r
