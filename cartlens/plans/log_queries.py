@@ -88,7 +88,7 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             F.col("basket_size").cast("int"),
             "baskets",
-            (F.col("baskets") * F.col("basket_size") * (F.col("basket_size") - 1) / 2).cast("long").alias("pairs"),
+            F.expr("baskets * basket_size * (basket_size - 1) div 2").cast("long").alias("pairs"),
         )
     )
 
