@@ -35,7 +35,7 @@ from cartlens.operators import sales as S
 from cartlens.operators.baskets import log_lines, parse_lines
 from cartlens.plans.report_jobs import load_log_lines, undated_lines
 from cartlens.session import ensure_checkpoint_dir, fresh_dir
-from cartlens.sources.files import LINE_SCHEMA, require_new_dir
+from cartlens.sources.files import LINE_SCHEMA, path_exists, require_new_dir
 from cartlens.sources.store import (
     BASKET_TABLE_SCHEMA,
     MONTHLY_COUNT_SCHEMA,
@@ -176,6 +176,21 @@ class ReceiptBasketStore:
         record_batch(self.spark, self.batches, batch_id, version=version)
         return True
 
+    def compact(self, root: str) -> "ReceiptBasketStore":
+        """Write the current version of every receipt as a single version of
+        a new store at ``root`` (a new folder), keeping the merged batch ids
+        so replays stay no-ops.  Readers switch to the new store; this store
+        is left as it is."""
+        target = ReceiptBasketStore(self.spark, root)
+        if path_exists(self.spark, target.versions):
+            raise FileExistsError(f"store already exists: {root}")
+        self.current().withColumn("version", F.lit(1).cast("long")).write.partitionBy("version").parquet(
+            target.versions
+        )
+        if path_exists(self.spark, self.batches):
+            self.spark.read.parquet(self.batches).withColumn("version", F.lit("1")).write.parquet(target.batches)
+        return target
+
 
 DEFAULT_RECEIPT_CUTOFF = "2024-12-01 00:00:00"
 
