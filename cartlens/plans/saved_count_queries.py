@@ -9,8 +9,12 @@ from cartlens.sources.tables import count_reports
 
 
 def saved_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines, each (report_path, line_no) once."""
-    return count_reports(spark, data_dir).dropDuplicates(["report_path", "line_no"])
+    """Report lines, each (report_path, line_no) once.
+
+    Rows sharing a (report_path, line_no) are copies, so de-duplicating whole
+    rows is a hash aggregate (no sort) with the same result.
+    """
+    return count_reports(spark, data_dir).select("report_path", "line_no", "value").distinct()
 
 
 def read_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
