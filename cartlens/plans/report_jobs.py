@@ -245,7 +245,8 @@ def run_best_seller_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_saved_report_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return saved_report_confidence_job(spark, count_reports(spark, data_dir), fresh_dir(spark, "saved_confidence"))
+    lines = count_reports(spark, data_dir).select("report_path", "line_no", "value").distinct()
+    return saved_report_confidence_job(spark, lines, fresh_dir(spark, "saved_confidence"))
 
 
 def run_write_kv_report(spark: SparkSession, data_dir: str) -> DataFrame:
