@@ -49,13 +49,9 @@ def count_min_shape(epsilon: float, delta: float) -> tuple[int, int]:
 
 
 def _cells(pairs: DataFrame, depth: int, width: int) -> DataFrame:
-    rows = pairs.select("antecedent", "consequent", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
-    return rows.select(
-        "antecedent",
-        "consequent",
-        "row",
-        F.pmod(F.xxhash64("row", "antecedent", "consequent"), F.lit(width)).alias("col"),
-    )
+    """Each pair once per sketch row, with its column in that row."""
+    rows = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
+    return rows.withColumn("col", F.pmod(F.xxhash64("row", "antecedent", "consequent"), F.lit(width)))
 
 
 def approx_pair_counts(baskets: DataFrame, epsilon: float = 0.001, delta: float = 0.01) -> DataFrame:
@@ -65,11 +61,19 @@ def approx_pair_counts(baskets: DataFrame, epsilon: float = 0.001, delta: float
     probability at least 1 - delta.
     """
     depth, width = count_min_shape(epsilon, delta)
-    pairs = positional_pairs(baskets).select("antecedent", "consequent")
-    sketch = _cells(pairs, depth, width).groupBy("row", "col").agg(F.count(F.lit(1)).alias("cell"))
-    distinct = pairs.distinct()
+    # Listing every distinct pair needs one shuffle on the pair anyway; the
+    # sketch cells are summed from that shuffle's per-pair totals, so the
+    # pairs are generated once.  Each cell still holds the total count of all
+    # pairs hashing to it, exactly as per-occurrence updates would.
+    per_pair = (
+        positional_pairs(baskets)
+        .groupBy("antecedent", "consequent")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    cells = _cells(per_pair.select("antecedent", "consequent", "_n"), depth, width)
+    sketch = cells.groupBy("row", "col").agg(F.sum("_n").alias("cell"))
     # The sketch holds at most depth × width rows whatever the input size.
-    lookups = _cells(distinct, depth, width).join(F.broadcast(sketch), ["row", "col"])
+    lookups = cells.select("antecedent", "consequent", "row", "col").join(F.broadcast(sketch), ["row", "col"])
     return lookups.groupBy("antecedent", "consequent").agg(F.min("cell").cast("long").alias("pair_count_estimate"))
 
 
