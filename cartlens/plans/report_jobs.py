@@ -29,9 +29,9 @@ from cartlens.session import ensure_checkpoint_dir, fresh_dir
 from cartlens.sources import saved_counts as SC
 from cartlens.sources.files import (
     kv_lines,
+    read_numbered_text,
     read_till_log_tables,
     require_new_dir,
-    scan_text,
     write_kv_report,
     write_sorted_lines,
 )
@@ -39,9 +39,10 @@ from cartlens.sources.tables import count_reports, price_list, table_path, till_
 
 
 def load_log_lines(spark: SparkSession, inputs, input_format: str = "table") -> DataFrame:
-    """Log lines from tables (one row per (source_path, line_no)) or text files."""
+    """Log lines from tables (one row per (source_path, line_no)) or from
+    text files (numbered per file; every location read, repeats kept)."""
     if input_format == "text":
-        return scan_text(spark, inputs).withColumn("line_no", F.lit(None).cast("long"))
+        return read_numbered_text(spark, inputs)
     if input_format != "table":
         raise ValueError("input_format is 'table' or 'text'")
     return log_lines(read_till_log_tables(spark, inputs))

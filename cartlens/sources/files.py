@@ -65,6 +65,50 @@ def scan_text(spark: SparkSession, paths) -> DataFrame:
     return out
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path (scheme and authority included)."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def number_lines(files: DataFrame, root: str | None = None) -> DataFrame:
+    """Whole files (``value`` holding a file's text, with ``_metadata``) to
+    numbered lines: source_path, line_no (from 1) and value.
+
+    Lines are split at line feeds only, so a carriage return stays part of
+    its line; a final line feed ends the last line.  ``source_path`` is the
+    decoded file path, relative to ``root`` when it lies under it.
+    """
+    # The file path is a URI: decode it (a literal '+' stays '+').
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    if root:
+        prefix = root.rstrip("/") + "/"
+        path = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    body = F.regexp_replace("value", r"\n\z", "")
+    lines = F.when(F.col("value") == "", F.array()).otherwise(F.split(body, "\n", -1))
+    return files.select(path.alias("source_path"), F.posexplode(lines).alias("_pos", "value")).select(
+        "source_path", (F.col("_pos") + 1).cast("long").alias("line_no"), "value"
+    )
+
+
+def read_numbered_text(spark: SparkSession, paths) -> DataFrame:
+    """Text log files as numbered lines (source_path, line_no, value).
+
+    Each file is read whole and split, so line numbers are exact; till logs
+    hold one till's month per file.  A path given twice contributes its
+    lines twice.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    frames = [
+        number_lines(spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(p, wholetext=True))
+        for p in paths
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_till_log_tables(spark: SparkSession, paths) -> DataFrame:
     """Till log tables (source_path, line_no, value) read with a declared schema."""
     paths = [paths] if isinstance(paths, str) else list(paths)

@@ -17,39 +17,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cartlens.plans.report_jobs import undated_lines
 from cartlens.plans.table_jobs import validated_baskets
+from cartlens.sources.files import number_lines, qualified_path
 from cartlens.sources.store import BASKET_TABLE_SCHEMA, read_table
 
 _TEXT = StructType([StructField("value", StringType(), True)])
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/")
-
-
 def log_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Numbered lines of new log files: source_path (relative to the landing
     folder), line_no and value."""
-    reader = (
-        spark.readStream.schema(_TEXT)
-        .option("recursiveFileLookup", "true")
-    )
+    reader = spark.readStream.schema(_TEXT).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(landing_dir, wholetext=True)
-    root = _qualified(spark, landing_dir) + "/"
-    # The file path is a URI: decode it (a literal '+' stays '+').
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
-    # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select(rel.alias("source_path"), F.when(F.col("value") == "", F.array()).otherwise(
-        F.split(body, "\n", -1)).alias("_lines"))
-    return lines.select("source_path", F.posexplode("_lines").alias("_pos", "value")).select(
-        "source_path", (F.col("_pos") + 1).cast("long").alias("line_no"), "value"
-    )
+    return number_lines(reader.text(landing_dir, wholetext=True), qualified_path(spark, landing_dir))
 
 
 def start_log_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,

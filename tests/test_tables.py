@@ -56,3 +56,17 @@ def test_monthly_count_store_ignores_replayed_files(spark, scratch):
     more = till_log(spark, ["2024-5-3,a", "2024-6-1,c", "x,d"], path="tills/s002/2024-05/t0001.log")
     store.merge(more, "two")
     assert rows(store.counts()) == [("2024-5", "a", 3), ("2024-5", "b", 1), ("2024-6", "c", 1)]
+
+
+def test_text_logs_keep_line_numbers(spark, scratch):
+    folder = os.path.join(scratch, "tills", "s001")
+    os.makedirs(folder)
+    # Made-up till file: a byte-order mark, a carriage return, an empty line
+    # and a line without a month.
+    with open(os.path.join(folder, "t 1+2.log"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\ufeff2024-5-1,a\n2024-5-2,b\r\n\nnodate,c\n2024-5-3,d")
+    got = rows(T.basket_table_load_job(spark, [os.path.join(scratch, "tills")], os.path.join(scratch, "tb"), "text"),
+               "line_no", "month", "items")
+    assert got == [(1, "\ufeff2024-5", ["a"]), (2, "2024-5", ["b\r"]), (5, "2024-5", ["d"])]
+    paths = {r["source_path"] for r in spark.read.parquet(os.path.join(scratch, "tb")).collect()}
+    assert len(paths) == 1 and paths.pop().endswith("tills/s001/t 1+2.log")
