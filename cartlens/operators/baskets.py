@@ -75,7 +75,8 @@ def posexplode_each(items, pos: str = "pos", name: str = "item"):
 
 
 def log_baskets(till_log: DataFrame) -> DataFrame:
-    """The basket table of a till log: source_path, line_no, date_text, month, items."""
+    """The basket table of a till log: source_path, line_no, date_text, month,
+    items, plus ``line_chars`` (select ``BASKET_COLUMNS`` to drop it)."""
     return parse_lines(log_lines(till_log, keep_empty=False))
 
 
