@@ -113,7 +113,8 @@ def normalized_monthly_item_counts(baskets: DataFrame) -> DataFrame:
     """Monthly units per cleaned item and normalised month.
 
     Raw (month, item) pairs are counted first; the cleaning UDF then runs
-    once per distinct pair, and a second aggregate merges the spellings.
+    once per distinct raw item text, its mapping is joined back, and a
+    second aggregate merges the spellings.
     """
     raw = (
         baskets.select(normalized_month(F.col("date_text")).alias("month"), "items")
@@ -123,8 +124,10 @@ def normalized_monthly_item_counts(baskets: DataFrame) -> DataFrame:
         .groupBy("month", "raw_item")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    spellings = raw.select("raw_item").distinct()
+    cleaned = spellings.select("raw_item", clean_item_text("raw_item").alias("item"))
     return (
-        raw.select("month", clean_item_text("raw_item").alias("item"), "_n")
+        raw.join(cleaned, "raw_item")
         .where(F.col("item") != "")
         .groupBy("month", "item")
         .agg(F.sum("_n").cast("long").alias("item_count"))
