@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import unpadded_day, unpadded_month
-from cartlens.operators.rules import association_rules_set
+from cartlens.operators.rules import association_rules_set, at_least_percent
 
 LINE_ID = ("receipt_id", "line_no", "item")
 
@@ -121,9 +121,7 @@ def kept_rules(baskets: DataFrame, min_pair_count: int = 20, min_confidence_pct:
     """Set-based rules with at least ``min_pair_count`` baskets and the given
     confidence, compared exactly (pair × 100 >= threshold × antecedent)."""
     rules = association_rules_set(baskets)
-    exact_conf = F.col("pair_count").cast("decimal(38,0)") * F.lit(100) >= F.lit(min_confidence_pct).cast(
-        "decimal(38,10)"
-    ) * F.col("antecedent_count").cast("decimal(38,0)")
+    exact_conf = at_least_percent("pair_count", "antecedent_count", min_confidence_pct)
     return rules.where((F.col("pair_count") >= min_pair_count) & exact_conf)
 
 

@@ -224,9 +224,30 @@ def association_rules_set(baskets: DataFrame, with_lift: bool = False) -> DataFr
     )
 
 
-def filtered_rules(rules: DataFrame, min_support_pct: float = 0.1, min_confidence_pct: float = 20.0) -> DataFrame:
-    """Rules meeting both thresholds; a rule exactly at a threshold is kept."""
-    return rules.where((F.col("support_pct") >= min_support_pct) & (F.col("confidence_pct") >= min_confidence_pct))
+def at_least_percent(count, total, threshold_pct) -> Column:
+    """Exactly whether count / total × 100 >= threshold_pct, in decimals, so a
+    ratio sitting on the threshold is never lost to double rounding."""
+    c = F.col(count) if isinstance(count, str) else count
+    t = F.col(total) if isinstance(total, str) else total
+    return c.cast("decimal(38,0)") * F.lit(100) >= F.lit(str(threshold_pct)).cast("decimal(38,18)") * t.cast(
+        "decimal(38,0)"
+    )
+
+
+def filtered_rules(rules: DataFrame, min_support_pct: float = 0.1, min_confidence_pct: float = 20.0,
+                   n_baskets: Column | None = None) -> DataFrame:
+    """Rules meeting both thresholds; a rule exactly at a threshold is kept.
+
+    Confidence is compared exactly from the counts; support too when the
+    number of baskets is given (otherwise from ``support_pct``).
+    """
+    conf = at_least_percent("pair_count", "antecedent_count", min_confidence_pct)
+    supp = (
+        F.col("support_pct") >= min_support_pct
+        if n_baskets is None
+        else at_least_percent("pair_count", n_baskets, min_support_pct)
+    )
+    return rules.where(supp & conf)
 
 
 def top_rules_per_antecedent(rules: DataFrame, k: int = 5) -> DataFrame:

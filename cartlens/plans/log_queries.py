@@ -240,8 +240,9 @@ def association_rules_with_lift(spark: SparkSession, data_dir: str) -> DataFrame
 def filtered_rules(
     spark: SparkSession, data_dir: str, min_support_pct: float = 0.1, min_confidence_pct: float = 20.0
 ) -> DataFrame:
-    """Set-based rules meeting minimum support and confidence."""
-    return R.filtered_rules(association_rules_set(spark, data_dir), min_support_pct, min_confidence_pct)
+    """Set-based rules meeting minimum support and confidence (exact ratios)."""
+    b = log_baskets(spark, data_dir)
+    return R.filtered_rules(R.association_rules_set(b), min_support_pct, min_confidence_pct, R.basket_total(b))
 
 
 def top_rules_per_antecedent(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

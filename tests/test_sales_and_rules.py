@@ -137,3 +137,13 @@ def test_unpriced_policies(spark, sample):
         S.monthly_item_revenue(sample, p, "error").collect()
     with pytest.raises(ValueError):
         S.priced_items(sample, p, "ignore")
+
+
+def test_thresholds_compare_exact_ratios(spark):
+    # 29 of 100 baskets: 0.29 * 100 is 28.999999999999996 in doubles.
+    lines = ["2024-1-1,a,b"] * 29 + ["2024-1-1,a"] * 71
+    b = B.log_baskets(till_log(spark, lines))
+    kept = R.filtered_rules(R.association_rules_set(b), 29.0, 29.0, R.basket_total(b))
+    assert rows(kept, "antecedent", "consequent") == [("a", "b"), ("b", "a")]
+    stricter = R.filtered_rules(R.association_rules_set(b), 29.0, 29.5, R.basket_total(b))
+    assert rows(stricter, "antecedent", "consequent") == [("b", "a")]
