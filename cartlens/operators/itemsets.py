@@ -10,6 +10,9 @@ DataFrame joins over the itemset table.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,17 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005, partitions
     UTF-8 bytes), size, basket_count and support = basket_count / N.
     """
     sets = basket_item_sets(baskets)
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
+    # The smallest basket count meeting min_support × N, computed exactly;
+    # FP-Growth is given a support that its own ceil(support × N) maps back
+    # to that count, so an itemset exactly at the threshold is kept.
+    total = sets.count()
+    min_count = max(1, math.ceil(Decimal(str(min_support)) * total))
+    fp_support = (min_count - 0.5) / total if total else min_support
+    fp = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0)
     if partitions:
         fp = fp.setNumPartitions(partitions)
     model = fp.fit(sets)
-    n = sets.agg(F.count(F.lit(1))).scalar()
+    n = F.lit(total)
     return model.freqItemsets.select(
         F.array_sort("items").alias("itemset"),
         F.size("items").cast("int").alias("size"),
