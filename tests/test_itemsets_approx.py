@@ -137,3 +137,11 @@ def test_sampled_rules_bounds(real_baskets):
 def test_sample_size_grows_with_precision():
     assert A.sample_size(0.1, 0.005) > A.sample_size(0.2, 0.005)
     assert A.count_min_shape(0.001, 0.01) == (5, 2719)
+
+
+def test_itemset_exactly_at_threshold_is_kept(spark):
+    # 7 of 100 baskets hold {a, b}; 0.07 * 100 is 7.000000000000001 in doubles.
+    lines = ["2024-1-1,a,b"] * 7 + ["2024-1-1,c"] * 93
+    b = B.log_baskets(till_log(spark, lines))
+    got = {tuple(r["itemset"]): r["basket_count"] for r in I.frequent_itemsets(b, 0.07).collect()}
+    assert got == {("a",): 7, ("b",): 7, ("a", "b"): 7, ("c",): 93}
