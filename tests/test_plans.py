@@ -40,3 +40,13 @@ def test_best_sellers_limit_groups_before_the_shuffle(spark, data_dir):
 
 def test_price_lookup_is_a_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in _plan(Q.monthly_item_revenue(spark, data_dir))
+
+
+def test_price_lookup_broadcasts_only_within_its_bound(spark):
+    from cartlens.operators import sales as S
+
+    prices = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "item string, price bigint")
+    small = S.lookup_prices(prices, max_rows=10)
+    large = S.lookup_prices(prices, max_rows=2)
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
