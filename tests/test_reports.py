@@ -179,3 +179,15 @@ def test_float32_support_text_is_shortest_round_trip(spark, denominator):
     for r in df.collect():
         q = np.float32(np.float32(r["n"]) / np.float32(denominator)) * np.float32(100)
         assert r["s"] == _java_float_text(q), r
+
+
+def test_scan_text_reads_each_location(spark, scratch):
+    from cartlens.sources.files import read_numbered_text, scan_text
+
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.log"), "w") as fh:
+        fh.write("2016-1-1,a\n\n2016-1-2,b\n")
+    assert scan_text(spark, [folder, folder]).count() == 6
+    numbered = rows(read_numbered_text(spark, folder), "line_no", "value")
+    assert numbered == [(1, "2016-1-1,a"), (2, ""), (3, "2016-1-2,b")]
