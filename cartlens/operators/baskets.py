@@ -86,10 +86,22 @@ def explode_items(baskets: DataFrame, keep=LINE_KEY) -> DataFrame:
     return baskets.select(*keep, gen).where(present)
 
 
-def monthly_item_rows(baskets: DataFrame) -> DataFrame:
-    """One (month, item) row per occurrence in baskets that have a month."""
+def monthly_item_rows(baskets: DataFrame, on_undated: str = "skip") -> DataFrame:
+    """One (month, item) row per occurrence in baskets that have a month.
+
+    ``on_undated='error'`` instead fails (when the rows are read) on the
+    first item of a basket whose date gives no month, naming its date text.
+    """
     gen, present = explode_each("items")
-    return baskets.where(F.col("month").isNotNull()).select("month", gen).where(present)
+    if on_undated == "skip":
+        return baskets.where(F.col("month").isNotNull()).select("month", gen).where(present)
+    if on_undated != "error":
+        raise ValueError("on_undated is 'skip' or 'error'")
+    month = F.coalesce(
+        F.col("month"),
+        F.raise_error(F.concat(F.lit("no month in date text: "), F.col("date_text"))).cast("string"),
+    )
+    return baskets.select("date_text", "month", gen).where(present).select(month.alias("month"), "item")
 
 
 # Baskets with more items than this get their pairs from the block join

@@ -129,3 +129,12 @@ def test_block_join_pairs_for_receipt_baskets(spark):
     want = rows(B.positional_pairs(b, large_basket_items=None), "antecedent", "consequent")
     got = rows(B.positional_pairs(b, large_basket_items=5, block=4), "antecedent", "consequent")
     assert got == want and len(got) == 29 * 28 // 2
+
+
+def test_undated_baskets_can_stop_monthly_work(spark):
+    b = B.log_baskets(till_log(spark, ["2016-1-1,a", "nodate,b", "nodate"]))
+    assert rows(B.monthly_item_rows(b)) == [("2016-1", "a")]
+    with pytest.raises(Exception, match="no month in date text: nodate"):
+        B.monthly_item_rows(b, on_undated="error").collect()
+    ok = B.log_baskets(till_log(spark, ["2016-1-1,a", "nodate"]))
+    assert rows(B.monthly_item_rows(ok, on_undated="error")) == [("2016-1", "a")]
