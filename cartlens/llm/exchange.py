@@ -29,12 +29,21 @@ _PACKED = pa.schema(
 KEYS_TYPE = "doc_id long, keys binary"
 _KEYS = pa.schema([("doc_id", pa.int64()), ("keys", pa.binary())])
 
-#: Buckets for each shuffle partition, so that partitions come out even.
-BUCKETS_PER_PARTITION = 4
-
 
 def bucket_count(df: DataFrame) -> int:
-    return BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One bucket for each shuffle partition."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def over_buckets(packed: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What ``work`` makes of each bucket's rows, each bucket in a partition of its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            yield from work(pa.Table.from_batches(rows)).to_batches()
+
+    return packed.repartitionById(buckets, "bucket").mapInArrow(run, schema)
 
 
 def to_bytes(values: np.ndarray, width: int = 8) -> bytes:
@@ -142,15 +151,15 @@ def shared_keys(
         order = np.argsort(ids, kind="stable")
         return pa.Table.from_pylist(pack(keys[order], ids[order], by_document(ids[order], buckets), True, width), _PACKED)
 
-    compared = docs.mapInArrow(send, PACKED_TYPE).groupBy("bucket").applyInArrow(compare, PACKED_TYPE)
-    return by_documents(compared, width)
+    compared = over_buckets(docs.mapInArrow(send, PACKED_TYPE), buckets, compare, PACKED_TYPE)
+    return by_documents(compared, buckets, width)
 
 
 def by_document(ids: np.ndarray, buckets: int) -> np.ndarray:
     return bucket_of(mix(ids.view(np.uint64) + np.uint64(1)), buckets)
 
 
-def by_documents(packed: DataFrame, width: int = 8) -> DataFrame:
+def by_documents(packed: DataFrame, buckets: int, width: int = 8) -> DataFrame:
     """One row per document with its distinct keys in order, from rows packed by document."""
 
     def gather(table: pa.Table) -> pa.Table:
@@ -164,4 +173,4 @@ def by_documents(packed: DataFrame, width: int = 8) -> DataFrame:
         parts = [to_bytes(part) for part in np.split(keys, starts[1:])] if len(ids) else []
         return pa.Table.from_arrays([pa.array(ids[starts]), pa.array(parts, pa.binary())], schema=_KEYS)
 
-    return packed.groupBy("bucket").applyInArrow(gather, KEYS_TYPE)
+    return over_buckets(packed, buckets, gather, KEYS_TYPE)

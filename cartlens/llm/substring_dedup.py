@@ -26,6 +26,7 @@ from cartlens.llm.exchange import (
     cut,
     distinct_entries,
     from_bytes,
+    over_buckets,
     pack,
     to_bytes,
     unpack,
@@ -86,7 +87,7 @@ def shared_blocks(docs: DataFrame, width: int) -> DataFrame:
         rows = pack(keys, ids, by_document(ids, buckets), True)
         return pa.Table.from_pylist(rows, _PROBED).drop_columns("probes")
 
-    return by_documents(docs.mapInArrow(probe, _PROBED_TYPE).groupBy("bucket").applyInArrow(match, PACKED_TYPE))
+    return by_documents(over_buckets(docs.mapInArrow(probe, _PROBED_TYPE), buckets, match, PACKED_TYPE), buckets)
 
 
 def remove_repeated_passages(
