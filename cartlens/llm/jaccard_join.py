@@ -7,13 +7,16 @@ of documents rather than from pairs:
 1. A document can only have a partner if enough of its shingles occur in
    other documents at all.
 2. Documents left are grouped around leaders with the same minimum hashes,
-   after comparing each with its leader exactly.
+   after comparing each with its leader exactly.  Leaders have the fewest
+   shingles of their own, so of many edited copies it is the least edited.
 3. The matrix has, for every group, the shingles its members hold together,
    as far as another group has them too.  A document stays in play only if
    enough of its shingles are in that part of the matrix.
-4. Each document still in play looks up its rarest shingles in the matrix.
-   A group is opened, and its members compared exactly, only if the group's
-   shingles together overlap the document enough.
+4. Each document still in play looks up its rarest shingles in the matrix,
+   where members of a group stand apart by size, since the overlap needed
+   depends on both sizes.  A part of a group is opened, and its members
+   compared exactly, only if its shingles together overlap the document
+   enough.
 
 No step leaves out a pair that belongs together, so the links are complete.
 """
@@ -21,6 +24,7 @@ No step leaves out a pair that belongs together, so the links are complete.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,8 @@ MIN_PERCENT = 75
 TOKEN_BYTES = 6
 #: Leaders are sought by so many pairs of minimum hashes.
 LEADER_KEYS = 8
+#: Members of a group stand together in the matrix if their sizes differ by no more than about this factor.
+SIZE_STEP = 1.05
 
 
 def _distinct_shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +135,9 @@ def _held(keys: str, found: str):
     return count
 
 
-def _between_groups(reps: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs (a, b) of documents of different groups that may be alike."""
+def _links_between_groups(reps: DataFrame, links: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) of documents that ``links`` leave in different groups, enough to join all groups that belong together."""
+    groups = connected_components(links, "a", "b")
     grouped = reps.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "keys", "n_shingles", F.coalesce("component", "doc_id").alias("group")
     )
@@ -150,32 +157,73 @@ def _between_groups(reps: DataFrame, groups: DataFrame, min_percent: int) -> Dat
         .where(F.size("tokens") * 100 >= F.col("n_shingles") * min_percent)
         .checkpoint()
     )
-    cells = open_docs.select("group", F.explode("tokens").alias("token")).distinct()
-    spread = cells.groupBy("token").agg(F.count("*").alias("groups"))
-    needed = F.ceil(F.col("n_shingles") * min_percent / 100)
+    sized = open_docs.withColumn("band", F.floor(F.log("n_shingles") / log(SIZE_STEP)).cast("int"))
+    parts = sized.groupBy("group", "band").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    cells = sized.select("group", "band", F.explode("tokens").alias("token")).distinct()
+    spread = cells.groupBy("token").agg(F.count("*").alias("parts"))
     ranked = (
-        open_docs.select("doc_id", "group", "n_shingles", F.explode("tokens").alias("token"))
+        sized.select("doc_id", "group", "band", "n_shingles", F.explode("tokens").alias("token"))
         .join(spread, "token")
-        .groupBy("doc_id", "group", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("ranked"))
+        .groupBy("doc_id", "group", "band", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("parts", "token"))).alias("ranked"))
     )
-    # Of so many rarest tokens, one at least is in any group that overlaps enough.
-    rarest = F.slice("ranked", 1, (F.size("ranked") - needed + 1).cast("int"))
-    asked = ranked.select("doc_id", F.col("group").alias("own"), needed.alias("needed"), F.explode(rarest).alias("rare")).where("rare.groups > 1")
+
+    # Two sets of sizes a and b are alike from an overlap of p / (100 + p) * (a + b); the smaller has p % of the larger at least.
+    smallest = F.greatest(F.col("least"), F.ceil(F.col("n_shingles") * min_percent / 100))
+    needed = F.ceil((F.col("n_shingles") + smallest) * min_percent / (100 + min_percent))
+    fits = (F.col("most") * 100 >= F.col("n_shingles") * min_percent) & (F.col("least") * min_percent <= F.col("n_shingles") * 100)
+
+    # Two sets that overlap enough share one at least of their rarest tokens: as many as the overlap leaves out, and one more.
+    first = (F.size("ranked") - F.ceil(F.col("n_shingles") * min_percent / 100) + 1).cast("int")
+    asked = ranked.select(
+        "doc_id",
+        F.col("group").alias("own"),
+        F.col("band").alias("own_band"),
+        "n_shingles",
+        F.size("ranked").alias("held"),
+        F.posexplode(F.slice("ranked", 1, first)).alias("place", "rare"),
+    ).withColumn("token", F.col("rare.token"))
+    rare_cells = asked.select(F.col("own").alias("group"), F.col("own_band").alias("band"), "token").distinct()
     reached = (
-        asked.join(cells, F.col("rare.token") == F.col("token")).where("group <> own").select("doc_id", "needed", F.col("group").alias("other")).distinct()
+        asked.join(rare_cells.join(parts, ["group", "band"]), "token")
+        .where((F.col("group") != F.col("own")) & fits & (F.col("place") <= F.col("held") - needed))
+        .select("doc_id", "group", "band", needed.alias("needed"))
+        .distinct()
     )
-    unions = cells.groupBy("group").agg(F.collect_list("token").alias("held"))
+    unions = cells.groupBy("group", "band").agg(F.collect_list("token").alias("union"))
     opened = (
         reached.join(open_docs.select("doc_id", "tokens"), "doc_id")
-        .join(unions, F.col("other") == F.col("group"))
-        .where(F.size(F.array_intersect("tokens", "held")) >= F.col("needed"))
-        .select("doc_id", "other")
+        .join(unions, ["group", "band"])
+        .where(F.size(F.array_intersect("tokens", "union")) >= F.col("needed"))
+        .select(F.col("doc_id").alias("asking"), F.col("tokens").alias("asked"), "group", "band", "needed")
+    )
+    part = ["group", "band"]
+    pair = lambda rows: rows.select(F.least("asking", "doc_id").alias("a"), F.greatest("asking", "doc_id").alias("b")).distinct()
+
+    # The least edited member of a part nearly always decides.
+    edited = F.struct(F.col("n_shingles") - F.size("tokens"), "doc_id")
+    centres = sized.groupBy(*part).agg(F.min_by(F.struct("doc_id", "tokens"), edited).alias("centre"))
+    opened = opened.join(centres, part).checkpoint()
+    central = _alike(pair(opened.withColumn("doc_id", F.col("centre.doc_id"))), reps, min_percent).checkpoint()
+
+    # Where it leaves groups apart and overlaps too little, a member must hold as many tokens more that it hasn't.
+    merged = connected_components(links.unionByName(central), "a", "b")
+    of = lambda c: merged.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
+    apart = F.coalesce("asking_component", "asking") != F.coalesce("group_component", "group")
+    left = opened.join(of("asking"), "asking", "left").join(of("group"), "group", "left").where(apart)
+    left = left.withColumn("missing", F.col("needed") - F.size(F.array_intersect("asked", "centre.tokens")))
+    own = sized.join(centres, part).select(*part, "doc_id", F.explode(F.array_except("tokens", "centre.tokens")).alias("token"))
+    through = (
+        left.where("missing > 0")
+        .select("asking", *part, "missing", F.explode(F.array_except("asked", "centre.tokens")).alias("token"))
+        .join(own, [*part, "token"])
+        .groupBy("asking", "doc_id", "missing")
+        .agg(F.count("*").alias("found"))
+        .where("found >= missing")
     )
-    size = lambda c: open_docs.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("group").alias(f"{c}_group"))
-    members = opened.join(size("b"), F.col("other") == F.col("b_group")).join(size("a"), F.col("doc_id") == F.col("a"))
-    near = (F.col("a_size") * 100 >= F.col("b_size") * min_percent) & (F.col("b_size") * 100 >= F.col("a_size") * min_percent)
-    return members.where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    all_members = left.where("missing <= 0").select("asking", *part).join(sized.select("doc_id", *part), part)
+    others = _alike(pair(through.select("asking", "doc_id").unionByName(all_members.select("asking", "doc_id"))), reps, min_percent)
+    return central.unionByName(others)
 
 
 def near_duplicates(
@@ -213,17 +261,18 @@ def near_duplicates(
         .checkpoint()
     )
     keys = _leader_keys(reps).checkpoint()
+    own = F.col("n_shingles") - F.octet_length("keys") / 8
+    leaders = keys.join(reps.select("doc_id", own.alias("own")), "doc_id").groupBy("leader_key")
     led = (
-        keys.join(keys.groupBy("leader_key").agg(F.min("doc_id").alias("leader")), "leader_key")
-        .where("leader < doc_id")
+        keys.join(leaders.agg(F.min_by("doc_id", F.struct("own", "doc_id")).alias("leader")), "leader_key")
+        .where("leader <> doc_id")
         .groupBy("doc_id", "leader")
         .agg(F.count("*").alias("agreed"))
         .groupBy(F.col("doc_id").alias("a"))
         .agg(F.max_by("leader", F.struct("agreed", -F.col("leader"))).alias("b"))
     )
     links = _alike(led, reps, min_percent).checkpoint()
-    more = _alike(_between_groups(reps, connected_components(links, "a", "b"), min_percent), reps, min_percent)
-    found = connected_components(links.unionByName(more), "a", "b")
+    found = connected_components(links.unionByName(_links_between_groups(reps, links, min_percent)), "a", "b")
     classes = reps.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "n_shingles", "set_hash", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -31,7 +31,7 @@ def sampled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFra
         .where(F.col("_n") <= per_label)
         .drop("_n")
     )
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", "label", F.xxhash64("doc_id").alias("place"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", F.xxhash64("doc_id").alias("place"))
 
 
 def fit(sample: DataFrame, train: Callable[[pa.Array, list], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
