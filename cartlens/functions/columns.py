@@ -95,7 +95,13 @@ def float32_text(x) -> Column:
     """A number rounded to a 32-bit float and written as Java writes floats:
     shortest round-tripping digits, at least one digit after the point, E
     notation below 0.001 and from 10^7 on (``5.555556``, ``1.0E-4``)."""
-    return _col(x).cast("float").cast("string")
+    value = _col(x).cast("float")
+    # The platform's own rendering may have more digits than needed, so the fewest that read back are sought.
+    # The product keeps the optimizer from casting the unrounded number to double directly.
+    exact = (value * F.lit(1).cast("float")).cast("double")
+    shorter = [F.format_string(f"%.{digits}e", exact) for digits in range(9)]
+    found = F.coalesce(*(F.when(text.try_cast("float") == value, text) for text in shorter))
+    return F.coalesce(found.try_cast("double").cast("string"), value.cast("string"))
 
 
 def float32_percent(count, denominator) -> Column:

@@ -21,7 +21,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.baskets import positional_pairs
+from cartlens.operators.baskets import LINE_KEY, positional_pairs
 from cartlens.operators.rules import association_rules_set
 
 
@@ -98,16 +98,22 @@ def sample_size(rel_error: float = 0.1, min_support: float = 0.005, z: float = 2
 
 
 def sampled_association_rules(baskets: DataFrame, min_support_pct: float = 1.0, rel_error: float = 0.1,
-                              floor_support_pct: float = 0.5, seed: int = 7) -> DataFrame:
+                              floor_support_pct: float = 0.5, seed: int = 7,
+                              n_baskets: int | None = None) -> DataFrame:
     """Set-based rules estimated from a sample of baskets, scaled to the input.
 
-    The sampling fraction is sample_size / N (1 when the log is small), so the
-    error bound holds whatever the input size; counts are divided by the
-    fraction and support is taken over all N baskets.
+    Of N baskets the fraction s / (s + N) is taken, s being ``sample_size``:
+    the relative error of a count falls with the baskets left out, so it stays
+    the same at every size.  A basket is taken by a hash of its line's key,
+    which gives the same sample in any partitioning, and for every count.
+    ``n_baskets`` saves counting N where it is known, be it roughly.
     """
-    n = baskets.count()
-    fraction = min(1.0, sample_size(rel_error, floor_support_pct / 100.0) / max(n, 1))
-    sample = baskets if fraction >= 1.0 else baskets.sample(withReplacement=False, fraction=fraction, seed=seed)
+    n = n_baskets if n_baskets is not None else baskets.count()
+    size = sample_size(rel_error, floor_support_pct / 100.0)
+    fraction = size / (size + n)
+    place = F.pmod(F.xxhash64(F.lit(seed), *LINE_KEY), F.lit(1 << 31)) / F.lit(float(1 << 31))
+    sample = baskets.where(place < fraction)
+    n = sample.count() / fraction
     rules = association_rules_set(sample)
     scale = 1.0 / fraction
     pair_est = F.round(F.col("pair_count") * F.lit(scale)).cast("long")

@@ -165,12 +165,13 @@ def holdout_evaluation(baskets: DataFrame, split_at: str = "2024-12-01 00:00:00"
     the other items are the context.  A hit is a suggestion list holding the
     hidden item.  One row per month of the later receipts: receipts
     evaluated, receipts with any suggestion, hits, hit_rate and
-    precision (hits over suggestions made).
+    precision (hits over suggestions made).  Receipts without items are left
+    out.
     """
     cut = F.lit(split_at).cast("timestamp_ntz")
     rules = kept_rules(baskets.where(F.col("sold_at") < cut), min_pair_count, min_confidence_pct)
     test = baskets.where(F.col("sold_at") >= cut).select(
-        "receipt_id", "month", F.element_at("items", -1).alias("hidden"), F.array_distinct("items").alias("_set")
+        "receipt_id", "month", F.try_element_at("items", F.lit(-1)).alias("hidden"), F.array_distinct("items").alias("_set")
     ).select("receipt_id", "month", "hidden", F.array_remove("_set", F.col("hidden")).alias("items"))
     test = test.where(F.size("items") >= 1)
     recs = recommend(rules, test.select("receipt_id", "items"), k)

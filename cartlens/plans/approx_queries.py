@@ -51,4 +51,5 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def sampled_association_rules(spark: SparkSession, data_dir: str, min_support_pct: float = 1.0) -> DataFrame:
     """Set-based rules estimated from a sized random sample of baskets."""
-    return A.sampled_association_rules(_baskets(spark, data_dir), min_support_pct)
+    lines = till_log(spark, data_dir).count()  # from the files' metadata; loaded twice or not hardly matters here
+    return A.sampled_association_rules(_baskets(spark, data_dir), min_support_pct, n_baskets=lines)

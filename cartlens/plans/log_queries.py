@@ -14,7 +14,7 @@ from cartlens.operators import rules as R
 from cartlens.operators import quality as Qa
 from cartlens.operators import sales as S
 from cartlens.sources.files import scan_prefixes
-from cartlens.sources.tables import price_list, till_log
+from cartlens.sources.tables import price_list, stored_baskets, till_log
 
 
 def log_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +212,12 @@ def association_rules(spark: SparkSession, data_dir: str, denominator="baskets")
     return R.association_rules(log_baskets(spark, data_dir), denominator)
 
 
+def positional_rules_from_baskets_table(spark: SparkSession, data_dir: str, denominator="baskets") -> DataFrame:
+    """The positional rule report of baskets that an earlier load has parsed and stored."""
+    baskets = stored_baskets(spark, data_dir).withColumn("items", F.filter("items", lambda item: item.isNotNull()))
+    return R.association_rules(baskets, denominator)
+
+
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty positional rules in report order."""
     return R.preview(association_rules(spark, data_dir))

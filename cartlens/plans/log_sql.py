@@ -409,3 +409,18 @@ STORE_MONTHLY_ITEM_COUNTS_SQL = LOG_BASKETS_CTE + """
 SELECT string_split(source_path, '/')[2] AS store, month, item, count(*) AS item_count
 FROM occurrences WHERE month IS NOT NULL GROUP BY 1, 2, 3
 """
+
+POSITIONAL_RULES_FROM_BASKETS_TABLE_SQL = """
+WITH b AS (
+    SELECT row_number() OVER () AS k, list_filter(items, lambda x: x IS NOT NULL) AS items FROM stored_baskets
+), o AS (
+    SELECT k, unnest(items) AS item, unnest(range(len(items))) AS i FROM b
+), f AS (
+    SELECT item, count(*) AS n FROM o GROUP BY item
+), p AS (
+    SELECT x.item AS antecedent, y.item AS consequent, count(*) AS n FROM o x JOIN o y ON x.k = y.k AND x.i < y.i GROUP BY ALL
+)
+SELECT antecedent, consequent, p.n AS pair_count, f.n AS antecedent_count,
+       p.n / (SELECT count(*) FROM b) * 100.0 AS support_pct, p.n / f.n * 100.0 AS confidence_pct
+FROM p JOIN f ON f.item = p.antecedent
+"""

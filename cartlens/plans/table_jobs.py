@@ -17,6 +17,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -219,47 +221,39 @@ def run_basket_table_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame
 class MonthlyCountStore:
     """Monthly item counts updated by batches of new log files.
 
-    ``counts/`` is partitioned by month; ``files/`` records every merged
-    source_path with its batch; ``quarantine/`` keeps undated lines per
-    batch.  A merge counts only lines of files not merged before and
-    rewrites only the months those lines touch.
+    Every merge writes the counts of its files, their paths and their undated
+    lines to folders of its own, and last of all one row to ``commits/``.
+    Readers add up the counts of committed merges, so a merge that stops
+    anywhere leaves nothing behind that counts, and can be run again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.counts_path = self.root + "/counts"
-        self.files_path = self.root + "/files"
+        self.commits_path = self.root + "/commits"
+
+    def _committed(self, name: str, schema: StructType) -> DataFrame:
+        rows = read_table(self.spark, f"{self.root}/{name}", StructType([*schema.fields, StructField("merge", StringType())]))
+        commits = read_table(self.spark, self.commits_path, StructType([StructField("batch_id", StringType())]))
+        return rows.join(commits.select(F.col("batch_id").alias("merge")), "merge", "left_semi").drop("merge")
 
     def counts(self) -> DataFrame:
-        return read_table(self.spark, self.counts_path, MONTHLY_COUNT_SCHEMA).select("month", "item", "item_count")
+        added = self._committed("counts", MONTHLY_COUNT_SCHEMA)
+        return added.groupBy("month", "item").agg(F.sum("item_count").cast("long").alias("item_count"))
 
     def merge(self, till_log_rows: DataFrame, batch_id: str) -> None:
         """Add the counts of files not merged yet from ``till_log_rows``."""
-        seen = read_table(
-            self.spark,
-            self.files_path,
-            StructType([StructField("source_path", StringType()), StructField("batch_id", StringType())]),
-        ).select("source_path")
+        seen = self._committed("files", StructType([StructField("source_path", StringType())]))
         fresh = till_log_rows.join(seen, "source_path", "left_anti")
-        lines = log_lines(fresh)
         ensure_checkpoint_dir(self.spark)
-        lines = lines.checkpoint(eager=True)
+        lines = log_lines(fresh).checkpoint(eager=True)
         if lines.isEmpty():
             return
-        undated_lines(lines).write.mode("append").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        delta = S.monthly_item_counts(parse_lines(lines))
-        months = delta.select("month").distinct()
-        old = self.counts().join(months, "month", "left_semi")
-        merged = (
-            old.unionByName(delta)
-            .groupBy("month", "item")
-            .agg(F.sum("item_count").cast("long").alias("item_count"))
-        )
-        replace_partitions(self.spark, merged.select("item", "item_count", "month"), self.counts_path, "month", self.root)
-        lines.select("source_path").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            self.files_path
-        )
+        merge = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        undated_lines(lines).write.parquet(f"{self.root}/quarantine/merge={merge}")
+        S.monthly_item_counts(parse_lines(lines)).write.parquet(f"{self.root}/counts/merge={merge}")
+        lines.select("source_path").distinct().write.parquet(f"{self.root}/files/merge={merge}")
+        record_batch(self.spark, self.commits_path, merge)
 
 
 DEFAULT_FILE_CUTOFF = "2024-07-01 00:00:00"

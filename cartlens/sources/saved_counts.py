@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Decimal or E-notation number text, as Java prints floats.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_saved_counts(lines: DataFrame) -> DataFrame:
@@ -25,31 +25,34 @@ def parse_saved_counts(lines: DataFrame) -> DataFrame:
         "report_path",
         "line_no",
         "value",
-        F.regexp_extract("report_path", r"^(.*)/[^/]*$", 1).alias("run"),
+        F.regexp_extract("report_path", r"(?s)^(.*)/[^/]*\z", 1).alias("run"),
         (F.instr("value", "\t") > 0).alias("_tab"),
-        F.regexp_extract("value", r"^(.*)\t[^\t]*$", 1).alias("_key"),
-        F.regexp_extract("value", r"\t([^\t]*)$", 1).alias("_num"),
+        F.regexp_extract("value", r"(?s)^(.*)\t[^\t]*\z", 1).alias("_key"),
+        F.regexp_extract("value", r"\t([^\t]*)\z", 1).alias("_num"),
     )
     key, num = F.col("_key"), F.col("_num")
     fields = split.select(
         "*",
         (F.col("_tab") & key.startswith("fq:")).alias("_fq"),
         F.when(F.col("_tab") & key.startswith("rule:"), F.substring(key, 6, 1 << 30)).alias("_rest"),
-        F.regexp_extract(num, r"^(.*)-[^-]*$", 1).alias("_support"),
-        F.regexp_extract(num, r"-([^-]*)$", 1).alias("_pair"),
+        F.regexp_extract(num, r"(?s)^(.*)-[^-]*\z", 1).alias("_support"),
+        F.regexp_extract(num, r"-([^-]*)\z", 1).alias("_pair"),
     )
     rest = F.col("_rest")
     is_fq = F.col("_fq")
     is_rule = ~is_fq & rest.isNotNull() & (F.instr(rest, ",") > 0)
     numbers_ok = (F.instr(num, "-") > 0) & F.col("_support").rlike(_NUMBER) & F.col("_pair").rlike(_NUMBER)
-    pair = F.col("_pair").cast("double")
+    pair = F.col("_pair").try_cast("double")
+    whole = pair.try_cast("long")
     problem = (
         F.when(~F.col("_tab"), F.lit("no tab"))
         .when(is_fq & ~num.rlike(_INTEGER), F.lit("count is not an integer"))
+        .when(is_fq & num.try_cast("long").isNull(), F.lit("count is too large"))
         .when(is_fq, F.lit(None))
         .when(~is_rule, F.lit("key is neither fq:ITEM nor rule:A,B"))
         .when(~numbers_ok, F.lit("support-count is not two numbers"))
-        .when(pair != F.floor(pair), F.lit("pair count is not a whole number"))
+        .when(whole.isNull(), F.lit("pair count is too large"))
+        .when(pair != whole.cast("double"), F.lit("pair count is not a whole number"))
     )
     ok_rule = is_rule & numbers_ok
     return fields.select(
@@ -60,8 +63,8 @@ def parse_saved_counts(lines: DataFrame) -> DataFrame:
         F.when(is_fq, F.lit("fq")).when(is_rule, F.lit("rule")).alias("kind"),
         F.when(is_fq, F.substring(key, 4, 1 << 30)).when(is_rule, F.substring_index(rest, ",", 1)).alias("antecedent"),
         F.when(is_rule, F.expr("substring(_rest, instr(_rest, ',') + 1)")).alias("consequent"),
-        F.when(is_fq, num.try_cast("long")).when(ok_rule, pair.cast("long")).alias("count"),
-        F.when(ok_rule, F.col("_support").cast("double")).alias("support_pct"),
+        F.when(is_fq, num.try_cast("long")).when(ok_rule, whole).alias("count"),
+        F.when(ok_rule, F.col("_support").try_cast("double")).alias("support_pct"),
         problem.alias("problem"),
     )
 

@@ -48,10 +48,20 @@ MONTHLY_COUNT_SCHEMA = StructType(
 )
 
 
+#: Files that a partition of a table gets at most from one write.
+FILES_PER_PARTITION = 8
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite the partitions present in ``df`` and leave the others."""
+    """Overwrite the partitions present in ``df`` and leave the others.
+
+    Rows are shuffled by partition and a salt first, so each partition has few
+    files, and one that holds most rows is still written by several tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[c for c in df.columns if c != partition_col]), F.lit(FILES_PER_PARTITION))
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_col, salt)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

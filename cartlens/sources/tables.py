@@ -42,3 +42,8 @@ def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of saved item and pair count reports from earlier rule runs."""
     return read_table(spark, data_dir, "count_reports", COUNT_REPORT_COLUMNS)
+
+
+def stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed log baskets as the basket table load writes them."""
+    return read_table(spark, data_dir, "stored_baskets", ("source_path", "line_no", "items"))

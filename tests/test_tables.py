@@ -3,7 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
+
 from cartlens.plans import table_jobs as T
+from cartlens.sources.store import write_partitions
 from tests.builders import receipts, rows, till_log
 
 UTC = dt.timezone.utc
@@ -58,6 +61,29 @@ def test_monthly_count_store_ignores_replayed_files(spark, scratch):
     assert rows(store.counts()) == [("2024-5", "a", 3), ("2024-5", "b", 1), ("2024-6", "c", 1)]
 
 
+def test_interrupted_merge_counts_once(spark, scratch, monkeypatch):
+    log = till_log(spark, ["2024-5-1,a,b", "2024-5-2,a"])
+    store = T.MonthlyCountStore(spark, os.path.join(scratch, "counts"))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(T, "record_batch", stop)
+        with pytest.raises(RuntimeError):
+            store.merge(log, "one")
+    assert store.counts().count() == 0
+    store.merge(log, "one")
+    assert rows(store.counts()) == [("2024-5", "a", 2), ("2024-5", "b", 1)]
+
+
+def test_partitions_have_few_files(spark, scratch):
+    path = os.path.join(scratch, "table")
+    write_partitions(spark.range(5000, numPartitions=40).selectExpr("id", "concat('m', id % 3) AS month"), path, "month")
+    files = [len([f for f in os.listdir(os.path.join(path, d)) if f.startswith("part-")]) for d in os.listdir(path) if d.startswith("month=")]
+    assert len(files) == 3 and max(files) <= 8
+
+
 def test_text_logs_keep_line_numbers(spark, scratch):
     folder = os.path.join(scratch, "tills", "s001")
     os.makedirs(folder)
