@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from cartlens.plans import report_jobs as J
 from cartlens.plans import table_jobs as T
+from cartlens.sources.saved_counts import read_report_folders
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     logs("load-baskets", "parse logs into the basket table partitioned by month").add_argument("--table", required=True)
     conf = sub.add_parser("saved-confidence", help="rule confidence from saved count report lines")
     conf.add_argument("--reports", required=True, help="table of report lines (report_path, line_no, value)")
+    conf.add_argument("--text", action="store_true", help="--reports is a report folder, as support-counts writes it")
     conf.add_argument("--output", required=True)
     return p
 
@@ -55,7 +57,8 @@ def main(argv=None) -> None:
     elif args.job == "load-baskets":
         T.basket_table_load_job(spark, args.input, args.table, fmt)
     elif args.job == "saved-confidence":
-        J.saved_report_confidence_job(spark, spark.read.parquet(args.reports), args.output)
+        lines = read_report_folders(spark, args.reports) if args.text else spark.read.parquet(args.reports)
+        J.saved_report_confidence_job(spark, lines, args.output)
 
 
 if __name__ == "__main__":

@@ -110,6 +110,34 @@ def top_k_per_group(df: DataFrame, group: str, value: str, k: int = 1, name: str
     return df.withColumn(name, F.rank().over(w)).where(F.col(name) <= k).withColumn(name, F.col(name).cast("long"))
 
 
+def monthly_item_movers(monthly_counts: DataFrame) -> DataFrame:
+    """Each item's units in a month against the calendar month before.
+
+    ``monthly_counts`` has months like ``2024-5``; those with no month number
+    from 1 to 12 are left out.  Items that sold in either month have a row,
+    for every month after the first with units up to the last.
+    """
+    number = F.split_part("month", F.lit("-"), F.lit(2)).cast("int")
+    place = F.split_part("month", F.lit("-"), F.lit(1)).cast("int") * 12 + number - 1
+    sold = monthly_counts.where(number.between(1, 12)).select(place.alias("place"), "item", "item_count")
+    now = sold.select("place", "item", "item_count", F.lit(0).cast("long").alias("previous_count"))
+    before = sold.select(F.col("place") + 1, "item", F.lit(0).cast("long"), "item_count")
+    first, last = sold.agg(F.min("place")).scalar(), sold.agg(F.max("place")).scalar()
+    return (
+        now.union(before)
+        .groupBy("place", "item")
+        .agg(F.sum("item_count").alias("item_count"), F.sum("previous_count").alias("previous_count"))
+        .where((F.col("place") > first) & (F.col("place") <= last))
+        .select(
+            F.concat_ws("-", F.lpad(F.expr("place div 12").cast("string"), 4, "0"), (F.col("place") % 12 + 1).cast("string")).alias("month"),
+            "item",
+            "item_count",
+            "previous_count",
+            (F.col("item_count") - F.col("previous_count")).alias("change"),
+        )
+    )
+
+
 def most_sold_per_month(baskets: DataFrame, k: int = 1) -> DataFrame:
     """Each month's top-k items by units, all ties kept."""
     return top_k_per_group(monthly_item_counts(baskets), "month", "item_count", k).select(

@@ -289,6 +289,11 @@ def normalized_monthly_item_counts(spark: SparkSession, data_dir: str) -> DataFr
     return Qa.normalized_monthly_item_counts(log_baskets(spark, data_dir))
 
 
+def monthly_item_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items sell more or less than in the month before, by cleaned spelling."""
+    return S.monthly_item_movers(normalized_monthly_item_counts(spark, data_dir))
+
+
 # Path prefixes read together by default: one store, an overlapping
 # sub-prefix of it, and a second store.
 DEFAULT_PREFIXES = ("tills/s001/", "tills/s001/2024-", "tills/s002/")

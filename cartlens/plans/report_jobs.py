@@ -191,6 +191,16 @@ def saved_report_confidence_job(spark: SparkSession, reports: DataFrame, output_
     return spark.read.parquet(output_dir)
 
 
+def support_confidence_job(spark: SparkSession, inputs, output_dir: str, input_format: str = "table") -> DataFrame:
+    """Write the item and pair report of the logs, then give every rule in it its confidence, from the report alone."""
+    support_count_job(spark, inputs, output_dir, input_format)
+    saved = SC.read_saved_counts(SC.read_report_folders(spark, output_dir))
+    items = saved.where("kind = 'fq'").select("run", "antecedent", F.col("count").alias("antecedent_count"))
+    rules = saved.where("kind = 'rule'").withColumnRenamed("count", "pair_count").join(items, ["run", "antecedent"])
+    confidence = F.col("pair_count") / F.col("antecedent_count")
+    return rules.select("antecedent", "consequent", "pair_count", "antecedent_count", "support_pct", confidence.alias("confidence"))
+
+
 def sorted_report(counts: DataFrame) -> DataFrame:
     """Monthly counts as (position, key, value) in key byte order."""
     keyed = counts.select(F.concat("month", F.lit("-"), "item").alias("key"), F.col("item_count").alias("value"))
@@ -241,6 +251,10 @@ def run_support_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return support_count_job(spark, _log_input(data_dir), fresh_dir(spark, "support_counts"))
 
 
+def run_support_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return support_confidence_job(spark, _log_input(data_dir), fresh_dir(spark, "support_confidence"))
+
+
 def run_best_seller_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_seller_report_job(spark, _log_input(data_dir), fresh_dir(spark, "best_sellers"))
 

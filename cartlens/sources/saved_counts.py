@@ -9,7 +9,7 @@ items with spaces and supports in E notation survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Decimal or E-notation number text, as Java prints floats.
@@ -69,6 +69,12 @@ def parse_saved_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_report_folders(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of all part files of report folders: report_path, line_no (null), value."""
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths))
+    return lines.select(F.col("_metadata.file_path").alias("report_path"), F.lit(None).cast("long").alias("line_no"), "value")
+
+
 def read_saved_counts(lines: DataFrame) -> DataFrame:
     """The lines that parse, as typed rows (see ``parse_saved_counts``)."""
     return parse_saved_counts(lines).where(F.col("problem").isNull()).drop("problem", "value")

@@ -9,7 +9,8 @@ from cartlens.functions.columns import float32_text
 from cartlens.operators.approx import sampled_association_rules
 from cartlens.operators.baskets import log_baskets
 from cartlens.operators.receipts import holdout_evaluation
-from cartlens.plans.report_jobs import saved_report_confidence_job
+from cartlens.operators.sales import monthly_item_movers
+from cartlens.plans.report_jobs import saved_report_confidence_job, support_confidence_job
 from cartlens.sources.saved_counts import parse_saved_counts
 from tests.builders import till_log
 
@@ -45,6 +46,22 @@ def test_float_text_has_the_fewest_digits(spark):
     assert {r.text for r in rows if r.n == 82896249} == {"8.289625E7"}
 
 
+def test_rules_from_the_written_report(spark, scratch):
+    till_log(spark, ["2024-1-1,a,b,b", "2024-1-2,a", "x,b,a"]).write.parquet(scratch + "/log")
+    found = support_confidence_job(spark, [scratch + "/log"], scratch + "/report").collect()
+    assert sorted((r.antecedent, r.consequent, r.pair_count, r.antecedent_count, r.confidence) for r in found) == [
+        ("a", "b", 2, 3, 2 / 3),
+        ("b", "a", 1, 3, 1 / 3),
+        ("b", "b", 1, 3, 1 / 3),
+    ]
+
+
+def test_movers_follow_the_calendar(spark):
+    counts = [("2023-12", "tea", 5), ("2024-2", "tea", 3), ("2024-2", "jam", 1), ("2024-13", "jam", 9)]
+    found = monthly_item_movers(spark.createDataFrame(counts, "month string, item string, item_count long")).collect()
+    assert sorted(map(tuple, found)) == [("2024-1", "tea", 0, 5, -5), ("2024-2", "jam", 1, 0, 1), ("2024-2", "tea", 3, 0, 3)]
+
+
 def test_holdout_leaves_out_receipts_without_items(spark):
     early, late = dt.datetime(2024, 11, 1), dt.datetime(2024, 12, 5)
     baskets = [(k, "2024-11", early, ["tea", "milk"]) for k in range(30)]
