@@ -22,6 +22,8 @@ from cartlens.llm.training import fit, sampled_texts
 SUBWORD_BITS = 16
 SUBWORD_BYTES = (3, 4)
 DIMENSIONS = 16
+#: Bytes of text at a time; each has two subwords, whose scores are held for every language.
+BLOCK_BYTES = 1 << 19
 #: Texts of each language that the model is fitted on at most.
 TEXTS_PER_LANGUAGE = 1500
 
@@ -66,11 +68,11 @@ def train(texts: pa.Array, labels: list) -> dict[str, np.ndarray]:
     languages = sorted(set(labels))
     wanted = np.array([languages.index(y) for y in labels])
     examples = []
-    for batch in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
+    for batch in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], size=BLOCK_BYTES):
         found, ends = subwords(batch.column("text"))
         for start, end in zip(ends[:-1], ends[1:]):
             kinds, counts = np.unique(found[start:end], return_counts=True)
-            examples.append((kinds, counts / max(end - start, 1)))
+            examples.append((kinds.astype(np.int32), (counts / max(end - start, 1)).astype(np.float32)))
     rng = np.random.default_rng(0)
     order = rng.permutation(len(examples))
     aside, used = np.split(order, [int(len(order) * SET_ASIDE)])
@@ -125,7 +127,7 @@ def tell_languages(docs: DataFrame, model: dict[str, np.ndarray], id_column: str
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.append(model["languages"], UNKNOWN)
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=BLOCK_BYTES):
             texts = batch.column("text")
             found, ends = subwords(texts)
             sums = np.stack([np.append(0.0, np.cumsum(column[found], dtype=np.float64)) for column in model["scores"].T], 1)
