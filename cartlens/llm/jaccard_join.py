@@ -6,17 +6,20 @@ of documents rather than from pairs:
 
 1. A document can only have a partner if enough of its shingles occur in
    other documents at all.
-2. Documents left are grouped around leaders with the same minimum hashes,
-   after comparing each with its leader exactly.  Leaders have the fewest
+2. Documents left are grouped around leaders with the same minimum hashes, if
+   they share half of their shingles with them.  Leaders have the fewest
    shingles of their own, so of many edited copies it is the least edited.
 3. The matrix has, for every group, the shingles its members hold together,
    as far as another group has them too.  A document stays in play only if
    enough of its shingles are in that part of the matrix.
 4. Each document still in play looks up its rarest shingles in the matrix,
    where members of a group stand apart by size, since the overlap needed
-   depends on both sizes.  A part of a group is opened, and its members
-   compared exactly, only if its shingles together overlap the document
-   enough.
+   depends on both sizes.  It visits a group only if the shingles of such a
+   part together overlap the document enough.  Of two groups, the members of
+   the smaller one visit the larger.
+5. Members and visitors of a group that are like its leader are linked by it.
+   Any other pair must differ from the leader in much the same way, so only
+   documents that share rare differences are compared exactly.
 
 No step leaves out a pair that belongs together, so the links are complete.
 """
@@ -28,7 +31,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.exchange import from_bytes, shared_keys
@@ -44,8 +47,12 @@ MIN_PERCENT = 75
 TOKEN_BYTES = 6
 #: Leaders are sought by so many pairs of minimum hashes.
 LEADER_KEYS = 8
+#: A document joins a leader's group if they share so much of their union.
+GROUP_PERCENT = 50
 #: Members of a group stand together in the matrix if their sizes differ by no more than about this factor.
 SIZE_STEP = 1.05
+#: Taken off a computed overlap before it is rounded up; far less than one shingle, far more than rounding errors.
+ROUNDING = 1e-6
 
 
 def _distinct_shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,11 +142,42 @@ def _held(keys: str, found: str):
     return count
 
 
-def _links_between_groups(reps: DataFrame, links: DataFrame, min_percent: int) -> DataFrame:
-    """Links (a, b) of documents that ``links`` leave in different groups, enough to join all groups that belong together."""
-    groups = connected_components(links, "a", "b")
-    grouped = reps.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "keys", "n_shingles", F.coalesce("component", "doc_id").alias("group")
+def _differences(pairs: DataFrame, reps: DataFrame) -> DataFrame:
+    """For pairs (doc_id, group): both sizes, how many shingles only one of the document and the group's leader has, and which.
+
+    Only such ``tokens`` are listed as other documents hold as well.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(from_bytes(a.as_py()), from_bytes(b.as_py())) for a, b in zip(batch.column("keys"), batch.column("leader_keys"))]
+            tokens = [np.setxor1d(a, b, assume_unique=True).view(np.int64) for a, b in sets]
+            both = np.array([(len(a) + len(b) - len(t)) // 2 for (a, b), t in zip(sets, tokens)], np.int64)
+            sizes = batch.column("n_shingles").to_numpy() + batch.column("leader_size").to_numpy()
+            columns = [batch.column(c) for c in ("doc_id", "group", "n_shingles", "leader_size")]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(sizes - 2 * both), pa.array(tokens, pa.list_(pa.int64()))],
+                names=["doc_id", "group", "n_shingles", "leader_size", "differing", "tokens"],
+            )
+
+    leaders = reps.select(F.col("doc_id").alias("group"), F.col("keys").alias("leader_keys"), F.col("n_shingles").alias("leader_size"))
+    return (
+        pairs.join(reps.select("doc_id", "keys", "n_shingles"), "doc_id")
+        .join(leaders, "group")
+        .select("doc_id", "group", "n_shingles", "leader_size", "keys", "leader_keys")
+        .mapInArrow(compare, "doc_id long, group long, n_shingles long, leader_size long, differing long, tokens array<long>")
+    )
+
+
+def _is_like_leader(min_percent: int):
+    """Whether a document of ``_differences`` overlaps its group's leader enough."""
+    return F.col("differing") * (100 + min_percent) <= (F.col("n_shingles") + F.col("leader_size")) * (100 - min_percent)
+
+
+def _visits(reps: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
+    """``doc_id, group``: the groups other than its own in which a document may have a partner."""
+    grouped = reps.join(members.select("doc_id", "group"), "doc_id", "left").select(
+        "doc_id", "keys", "n_shingles", F.coalesce("group", "doc_id").alias("group")
     )
 
     def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -157,14 +195,20 @@ def _links_between_groups(reps: DataFrame, links: DataFrame, min_percent: int) -
         .where(F.size("tokens") * 100 >= F.col("n_shingles") * min_percent)
         .checkpoint()
     )
-    sized = open_docs.withColumn("band", F.floor(F.log("n_shingles") / log(SIZE_STEP)).cast("int"))
-    parts = sized.groupBy("group", "band").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    cells = sized.select("group", "band", F.explode("tokens").alias("token")).distinct()
+    sized = open_docs.join(open_docs.groupBy("group").agg(F.count("*").alias("members")), "group").withColumn(
+        "band", F.floor(F.log("n_shingles") / log(SIZE_STEP)).cast("int")
+    )
+    part = ["group", "band"]
+    parts = sized.groupBy(*part).agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.first("members").alias("members")
+    )
+    cells = sized.select(*part, F.explode("tokens").alias("token")).distinct()
     spread = cells.groupBy("token").agg(F.count("*").alias("parts"))
+    document = ["doc_id", *part, "members", "n_shingles"]
     ranked = (
-        sized.select("doc_id", "group", "band", "n_shingles", F.explode("tokens").alias("token"))
+        sized.select(*document, F.explode("tokens").alias("token"))
         .join(spread, "token")
-        .groupBy("doc_id", "group", "band", "n_shingles")
+        .groupBy(*document)
         .agg(F.sort_array(F.collect_list(F.struct("parts", "token"))).alias("ranked"))
     )
 
@@ -172,6 +216,7 @@ def _links_between_groups(reps: DataFrame, links: DataFrame, min_percent: int) -
     smallest = F.greatest(F.col("least"), F.ceil(F.col("n_shingles") * min_percent / 100))
     needed = F.ceil((F.col("n_shingles") + smallest) * min_percent / (100 + min_percent))
     fits = (F.col("most") * 100 >= F.col("n_shingles") * min_percent) & (F.col("least") * min_percent <= F.col("n_shingles") * 100)
+    larger = F.struct("members", "group") > F.struct("own_members", "own")
 
     # Two sets that overlap enough share one at least of their rarest tokens: as many as the overlap leaves out, and one more.
     first = (F.size("ranked") - F.ceil(F.col("n_shingles") * min_percent / 100) + 1).cast("int")
@@ -179,51 +224,69 @@ def _links_between_groups(reps: DataFrame, links: DataFrame, min_percent: int) -
         "doc_id",
         F.col("group").alias("own"),
         F.col("band").alias("own_band"),
+        F.col("members").alias("own_members"),
         "n_shingles",
         F.size("ranked").alias("held"),
         F.posexplode(F.slice("ranked", 1, first)).alias("place", "rare"),
     ).withColumn("token", F.col("rare.token"))
     rare_cells = asked.select(F.col("own").alias("group"), F.col("own_band").alias("band"), "token").distinct()
     reached = (
-        asked.join(rare_cells.join(parts, ["group", "band"]), "token")
-        .where((F.col("group") != F.col("own")) & fits & (F.col("place") <= F.col("held") - needed))
-        .select("doc_id", "group", "band", needed.alias("needed"))
+        asked.join(rare_cells.join(parts, part), "token")
+        .where(larger & fits & (F.col("place") <= F.col("held") - needed))
+        .select("doc_id", *part, needed.alias("needed"))
         .distinct()
     )
-    unions = cells.groupBy("group", "band").agg(F.collect_list("token").alias("union"))
-    opened = (
+    unions = cells.groupBy(*part).agg(F.collect_list("token").alias("union"))
+    return (
         reached.join(open_docs.select("doc_id", "tokens"), "doc_id")
-        .join(unions, ["group", "band"])
+        .join(unions, part)
         .where(F.size(F.array_intersect("tokens", "union")) >= F.col("needed"))
-        .select(F.col("doc_id").alias("asking"), F.col("tokens").alias("asked"), "group", "band", "needed")
+        .select("doc_id", "group")
+        .distinct()
     )
-    part = ["group", "band"]
-    pair = lambda rows: rows.select(F.least("asking", "doc_id").alias("a"), F.greatest("asking", "doc_id").alias("b")).distinct()
-
-    # The least edited member of a part nearly always decides.
-    edited = F.struct(F.col("n_shingles") - F.size("tokens"), "doc_id")
-    centres = sized.groupBy(*part).agg(F.min_by(F.struct("doc_id", "tokens"), edited).alias("centre"))
-    opened = opened.join(centres, part).checkpoint()
-    central = _alike(pair(opened.withColumn("doc_id", F.col("centre.doc_id"))), reps, min_percent).checkpoint()
-
-    # Where it leaves groups apart and overlaps too little, a member must hold as many tokens more that it hasn't.
-    merged = connected_components(links.unionByName(central), "a", "b")
-    of = lambda c: merged.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
-    apart = F.coalesce("asking_component", "asking") != F.coalesce("group_component", "group")
-    left = opened.join(of("asking"), "asking", "left").join(of("group"), "group", "left").where(apart)
-    left = left.withColumn("missing", F.col("needed") - F.size(F.array_intersect("asked", "centre.tokens")))
-    own = sized.join(centres, part).select(*part, "doc_id", F.explode(F.array_except("tokens", "centre.tokens")).alias("token"))
-    through = (
-        left.where("missing > 0")
-        .select("asking", *part, "missing", F.explode(F.array_except("asked", "centre.tokens")).alias("token"))
-        .join(own, [*part, "token"])
-        .groupBy("asking", "doc_id", "missing")
-        .agg(F.count("*").alias("found"))
-        .where("found >= missing")
+
+
+def _pairs_apart_from_leaders(present: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) in one group that may be alike though the group's leader doesn't link them.
+
+    With A and B as their differences from the leader, two documents differ
+    in |A| + |B| - 2 |A and B| shingles.  They are alike if that is within a
+    share of their sizes, so A and B must overlap all the more, the further one
+    of them is from the leader.
+    """
+    share = (100 - min_percent) / (100 + min_percent)
+    beyond = (F.col("differing") - share * (F.col("n_shingles") + F.col("leader_size"))) / 2
+    marked = present.withColumn("far", ~_is_like_leader(min_percent))
+    marked = marked.join(marked.where("far").select("group").distinct(), "group", "left_semi")
+
+    # The overlap that a document needs with any partner; one that is like the leader only needs partners that aren't.
+    marked = marked.withColumn("least", F.when(F.col("far"), beyond).otherwise(F.col("differing") * (1 - share) / 2))
+    entries = marked.select("group", "doc_id", "member", "far", "n_shingles", "differing", "least", F.explode("tokens").alias("token"))
+    holders = entries.groupBy("group", "token").agg(
+        F.count("*").alias("holders"), F.count_if("far").alias("far_holders"), F.count_if("member").alias("members")
+    )
+    holders = holders.where("holders > 1 AND far_holders > 0 AND members > 0").drop("far_holders", "members")
+    own = Window.partitionBy("group", "doc_id")
+    rare = (
+        entries.join(holders, ["group", "token"])
+        .withColumn("place", F.row_number().over(own.orderBy("holders", "token")))
+        .withColumn("held", F.count("*").over(own))
+        .where(F.col("place") <= F.col("held") - F.ceil(F.col("least") - ROUNDING) + 1)
+        .drop("least", "holders")
+        .checkpoint()
+    )
+    a, b = rare.where("far").alias("a"), rare.alias("b")
+    col = lambda name: (F.col(f"a.{name}"), F.col(f"b.{name}"))
+    total = lambda name: sum(col(name))
+    needed = F.ceil((total("differing") - share * total("n_shingles")) / 2 - ROUNDING)
+    rare_in_both = [F.col(f"{c}.place") <= F.col(f"{c}.held") - needed + 1 for c in "ab"]
+    once = F.when(F.col("b.far"), F.col("a.doc_id") < F.col("b.doc_id")).otherwise(True)
+    same = (F.col("a.group") == F.col("b.group")) & (F.col("a.token") == F.col("b.token"))
+    return (
+        a.join(b, same & once & (F.col("a.member") | F.col("b.member")) & rare_in_both[0] & rare_in_both[1])
+        .select(F.least(*col("doc_id")).alias("a"), F.greatest(*col("doc_id")).alias("b"))
+        .distinct()
     )
-    all_members = left.where("missing <= 0").select("asking", *part).join(sized.select("doc_id", *part), part)
-    others = _alike(pair(through.select("asking", "doc_id").unionByName(all_members.select("asking", "doc_id"))), reps, min_percent)
-    return central.unionByName(others)
 
 
 def near_duplicates(
@@ -263,16 +326,22 @@ def near_duplicates(
     keys = _leader_keys(reps).checkpoint()
     own = F.col("n_shingles") - F.octet_length("keys") / 8
     leaders = keys.join(reps.select("doc_id", own.alias("own")), "doc_id").groupBy("leader_key")
+    least_edited = leaders.agg(F.min(F.struct("own", "doc_id")).alias("leader"))
     led = (
-        keys.join(leaders.agg(F.min_by("doc_id", F.struct("own", "doc_id")).alias("leader")), "leader_key")
-        .where("leader <> doc_id")
+        keys.join(least_edited, "leader_key")
+        .where("leader.doc_id <> doc_id")
         .groupBy("doc_id", "leader")
         .agg(F.count("*").alias("agreed"))
-        .groupBy(F.col("doc_id").alias("a"))
-        .agg(F.max_by("leader", F.struct("agreed", -F.col("leader"))).alias("b"))
+        .groupBy("doc_id")
+        .agg(F.min(F.struct(F.col("agreed") < 2, "leader")).alias("first"))
+        .select("doc_id", F.col("first.leader.doc_id").alias("group"))
     )
-    links = _alike(led, reps, min_percent).checkpoint()
-    found = connected_components(links.unionByName(_links_between_groups(reps, links, min_percent)), "a", "b")
+    members = _differences(led, reps).where(_is_like_leader(min(GROUP_PERCENT, min_percent))).checkpoint()
+    visitors = _differences(_visits(reps, members, min_percent), reps).checkpoint()
+    present = members.withColumn("member", F.lit(True)).unionByName(visitors.withColumn("member", F.lit(False)))
+    links = present.where(_is_like_leader(min_percent)).select(F.col("doc_id").alias("a"), F.col("group").alias("b"))
+    others = _alike(_pairs_apart_from_leaders(present, min_percent), reps, min_percent)
+    found = connected_components(links.unionByName(others), "a", "b")
     classes = reps.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "n_shingles", "set_hash", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from cartlens.llm.embedding_dedup import near_duplicate_vectors
 from cartlens.llm.jaccard_join import near_duplicates
@@ -31,6 +32,21 @@ def texts() -> list[tuple]:
     return [(*row, 1, None) for row in rows]
 
 
+def edited_copies() -> list[tuple]:
+    """Made-up copies of two texts and of each other, with so many edits that some are like others but not like the originals."""
+    rng = random.Random(5)
+    vocabulary = [f"v{k}" for k in range(500)]
+    texts = [rng.choices(vocabulary, k=n) for n in (90, 140)]
+    texts.append(texts[0][:60] + texts[1][40:])
+    for _ in range(250):
+        words = list(rng.choice(texts[:3] if rng.random() < 0.6 else texts))
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 3)] = rng.choices(["edit", "change", *vocabulary[:5]], k=rng.randint(0, 2))
+        texts.append(words)
+    return [(k, " ".join(words), 1, None) for k, words in enumerate(rng.sample(texts, len(texts)))]
+
+
 def windows(text: str | None, width: int = 50) -> list[tuple]:
     words = (text or "").split()
     return [tuple(words[k : k + width]) for k in range(len(words) - width + 1)]
@@ -68,8 +84,9 @@ def test_passages_are_removed_and_listed_exactly(spark):
     assert all(sum(p.n_words for p in r.passages) == r.n_repeated for r in spans.values())
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    rows = texts()
+@pytest.mark.parametrize("build", [texts, edited_copies])
+def test_near_duplicates_match_all_pairs(spark, build):
+    rows = build()
     sets = {}
     for doc_id, text, *_ in rows:
         words = (text or "").lower().split()
