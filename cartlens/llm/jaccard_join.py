@@ -12,11 +12,9 @@ of documents rather than from pairs:
 3. The matrix has, for every group, the shingles its members hold together,
    as far as another group has them too.  A document stays in play only if
    enough of its shingles are in that part of the matrix.
-4. Each document still in play looks up its rarest shingles in the matrix,
-   where members of a group stand apart by size, since the overlap needed
-   depends on both sizes.  It visits a group only if the shingles of such a
-   part together overlap the document enough.  Of two groups, the members of
-   the smaller one visit the larger.
+4. Of two groups, members of the smaller one visit the larger.  A document
+   still in play looks up its rarest shingles in the matrix, and visits a group
+   only if the group's shingles together overlap it enough.
 5. Members and visitors of a group that are like its leader are linked by it.
    Any other pair must differ from the leader in much the same way, so only
    documents that share rare differences are compared exactly.
@@ -27,7 +25,6 @@ No step leaves out a pair that belongs together, so the links are complete.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.exchange import from_bytes, shared_keys
-from cartlens.llm.hashing import blocks, mix, rows_of, shingle_hashes, word_hashes
+from cartlens.llm.hashing import blocks, mix, shingle_hashes, word_hashes
 from cartlens.llm.repeats import identified
 from cartlens.operators.components import connected_components
 from cartlens.session import ensure_checkpoint_dir
@@ -49,8 +46,6 @@ TOKEN_BYTES = 6
 LEADER_KEYS = 8
 #: A document joins a leader's group if they share so much of their union.
 GROUP_PERCENT = 50
-#: Members of a group stand together in the matrix if their sizes differ by no more than about this factor.
-SIZE_STEP = 1.05
 #: Taken off a computed overlap before it is rounded up; far less than one shingle, far more than rounding errors.
 ROUNDING = 1e-6
 
@@ -142,6 +137,13 @@ def _held(keys: str, found: str):
     return count
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matrix with arrays of tokens in place of binary sets."""
+    for batch in batches:
+        tokens = [from_bytes(keys.as_py()).view(np.int64) for keys in batch.column("matrix_keys")]
+        yield pa.RecordBatch.from_arrays([batch.column("group"), pa.array(tokens, pa.list_(pa.int64()))], names=["group", "union"])
+
+
 def _differences(pairs: DataFrame, reps: DataFrame) -> DataFrame:
     """For pairs (doc_id, group): both sizes, how many shingles only one of the document and the group's leader has, and which.
 
@@ -195,21 +197,32 @@ def _visits(reps: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
         .where(F.size("tokens") * 100 >= F.col("n_shingles") * min_percent)
         .checkpoint()
     )
-    sized = open_docs.join(open_docs.groupBy("group").agg(F.count("*").alias("members")), "group").withColumn(
-        "band", F.floor(F.log("n_shingles") / log(SIZE_STEP)).cast("int")
+    groups = open_docs.groupBy("group").agg(
+        F.count("*").alias("members"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+    )
+    unions = matrix.mapInArrow(_listed, "group long, union array<long>").join(groups, "group").checkpoint()
+    cells = unions.select("group", "members", "least", "most", F.explode("union").alias("token"))
+    spread = cells.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.struct("members", "group")).alias("largest"))
+
+    # Only shingles that a larger group holds can lead a document to one.
+    above = (
+        cells.join(spread, "token")
+        .where(F.col("largest") > F.struct("members", "group"))
+        .groupBy("group", "members")
+        .agg(F.collect_list("token").alias("above"))
     )
-    part = ["group", "band"]
-    parts = sized.groupBy(*part).agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.first("members").alias("members")
+    asking = (
+        open_docs.join(above, "group")
+        .select("doc_id", "group", "members", "n_shingles", F.array_intersect("tokens", "above").alias("tokens"))
+        .where(F.size("tokens") * 100 >= F.col("n_shingles") * min_percent)
+        .checkpoint()
     )
-    cells = sized.select(*part, F.explode("tokens").alias("token")).distinct()
-    spread = cells.groupBy("token").agg(F.count("*").alias("parts"))
-    document = ["doc_id", *part, "members", "n_shingles"]
+    document = ["doc_id", "group", "members", "n_shingles"]
     ranked = (
-        sized.select(*document, F.explode("tokens").alias("token"))
+        asking.select(*document, F.explode("tokens").alias("token"))
         .join(spread, "token")
         .groupBy(*document)
-        .agg(F.sort_array(F.collect_list(F.struct("parts", "token"))).alias("ranked"))
+        .agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("ranked"))
     )
 
     # Two sets of sizes a and b are alike from an overlap of p / (100 + p) * (a + b); the smaller has p % of the larger at least.
@@ -223,26 +236,22 @@ def _visits(reps: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
     asked = ranked.select(
         "doc_id",
         F.col("group").alias("own"),
-        F.col("band").alias("own_band"),
         F.col("members").alias("own_members"),
         "n_shingles",
         F.size("ranked").alias("held"),
         F.posexplode(F.slice("ranked", 1, first)).alias("place", "rare"),
     ).withColumn("token", F.col("rare.token"))
-    rare_cells = asked.select(F.col("own").alias("group"), F.col("own_band").alias("band"), "token").distinct()
     reached = (
-        asked.join(rare_cells.join(parts, part), "token")
+        asked.join(cells, "token")
         .where(larger & fits & (F.col("place") <= F.col("held") - needed))
-        .select("doc_id", *part, needed.alias("needed"))
+        .select("doc_id", "group", needed.alias("needed"))
         .distinct()
     )
-    unions = cells.groupBy(*part).agg(F.collect_list("token").alias("union"))
     return (
-        reached.join(open_docs.select("doc_id", "tokens"), "doc_id")
-        .join(unions, part)
+        reached.join(asking.select("doc_id", "tokens"), "doc_id")
+        .join(unions.select("group", "union"), "group")
         .where(F.size(F.array_intersect("tokens", "union")) >= F.col("needed"))
         .select("doc_id", "group")
-        .distinct()
     )
 
 
