@@ -16,8 +16,9 @@ of documents rather than from pairs:
    still in play looks up its rarest shingles in the matrix, and visits a group
    only if the group's shingles together overlap it enough.
 5. Members and visitors of a group that are like its leader are linked by it.
-   Any other pair must differ from the leader in much the same way, so only
-   documents that share rare differences are compared exactly.
+   Any other pair must be close to what the leader shares with others, or
+   differ from that in much the same way, so only documents that share rare
+   differences are compared exactly.
 
 No step leaves out a pair that belongs together, so the links are complete.
 """
@@ -46,8 +47,6 @@ TOKEN_BYTES = 6
 LEADER_KEYS = 8
 #: A document joins a leader's group if they share so much of their union.
 GROUP_PERCENT = 50
-#: Taken off a computed overlap before it is rounded up; far less than one shingle, far more than rounding errors.
-ROUNDING = 1e-6
 
 
 def _distinct_shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +146,7 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _differences(pairs: DataFrame, reps: DataFrame) -> DataFrame:
     """For pairs (doc_id, group): both sizes, how many shingles only one of the document and the group's leader has, and which.
 
-    Only such ``tokens`` are listed as other documents hold as well.
+    Only such ``tokens`` are listed as other documents hold as well; ``leader_only`` counts the leader's that none does.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,11 +154,13 @@ def _differences(pairs: DataFrame, reps: DataFrame) -> DataFrame:
             sets = [(from_bytes(a.as_py()), from_bytes(b.as_py())) for a, b in zip(batch.column("keys"), batch.column("leader_keys"))]
             tokens = [np.setxor1d(a, b, assume_unique=True).view(np.int64) for a, b in sets]
             both = np.array([(len(a) + len(b) - len(t)) // 2 for (a, b), t in zip(sets, tokens)], np.int64)
-            sizes = batch.column("n_shingles").to_numpy() + batch.column("leader_size").to_numpy()
+            leader_size = batch.column("leader_size").to_numpy()
+            differing = batch.column("n_shingles").to_numpy() + leader_size - 2 * both
+            leader_only = leader_size - np.array([len(b) for _, b in sets], np.int64)
             columns = [batch.column(c) for c in ("doc_id", "group", "n_shingles", "leader_size")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(sizes - 2 * both), pa.array(tokens, pa.list_(pa.int64()))],
-                names=["doc_id", "group", "n_shingles", "leader_size", "differing", "tokens"],
+                [*columns, pa.array(differing), pa.array(leader_only), pa.array(tokens, pa.list_(pa.int64()))],
+                names=["doc_id", "group", "n_shingles", "leader_size", "differing", "leader_only", "tokens"],
             )
 
     leaders = reps.select(F.col("doc_id").alias("group"), F.col("keys").alias("leader_keys"), F.col("n_shingles").alias("leader_size"))
@@ -167,7 +168,9 @@ def _differences(pairs: DataFrame, reps: DataFrame) -> DataFrame:
         pairs.join(reps.select("doc_id", "keys", "n_shingles"), "doc_id")
         .join(leaders, "group")
         .select("doc_id", "group", "n_shingles", "leader_size", "keys", "leader_keys")
-        .mapInArrow(compare, "doc_id long, group long, n_shingles long, leader_size long, differing long, tokens array<long>")
+        .mapInArrow(
+            compare, "doc_id long, group long, n_shingles long, leader_size long, differing long, leader_only long, tokens array<long>"
+        )
     )
 
 
@@ -258,19 +261,31 @@ def _visits(reps: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
 def _pairs_apart_from_leaders(present: DataFrame, min_percent: int) -> DataFrame:
     """Pairs (a, b) in one group that may be alike though the group's leader doesn't link them.
 
-    With A and B as their differences from the leader, two documents differ
-    in |A| + |B| - 2 |A and B| shingles.  They are alike if that is within a
-    share of their sizes, so A and B must overlap all the more, the further one
-    of them is from the leader.
+    With A and B as their differences from those shingles of the leader that
+    other documents hold too, two documents differ in |A| + |B| - 2 |A and B|
+    shingles, and A and B overlap in listed tokens only.  The documents are
+    alike if that is within a share of their sizes.  With ``excess`` as what a
+    document's differences have beyond its part of that share, A and B must
+    overlap in half the sum of both.  Where that is nothing, each of the two is
+    also alike to the group's document of least excess, and paired with it.
     """
-    share = (100 - min_percent) / (100 + min_percent)
-    beyond = (F.col("differing") - share * (F.col("n_shingles") + F.col("leader_size"))) / 2
-    marked = present.withColumn("far", ~_is_like_leader(min_percent))
-    marked = marked.join(marked.where("far").select("group").distinct(), "group", "left_semi")
+    unit = 2 * (100 + min_percent)
+    excess = (F.col("differing") - F.col("leader_only")) * (100 + min_percent) - F.col("n_shingles") * (100 - min_percent)
+    marked = present.withColumns({"far": ~_is_like_leader(min_percent), "excess": excess})
+    groups = (
+        marked.groupBy("group")
+        .agg(F.min(F.struct("excess", "doc_id", "far")).alias("closest"), F.min(F.when(F.col("far"), F.col("excess"))).alias("far_excess"))
+        .where("far_excess IS NOT NULL")
+    )
+    marked = marked.join(groups, "group")
+    close = marked.where("doc_id <> closest.doc_id AND (far OR closest.far) AND excess + closest.excess <= 0").select(
+        F.least("doc_id", "closest.doc_id").alias("a"), F.greatest("doc_id", "closest.doc_id").alias("b")
+    )
 
     # The overlap that a document needs with any partner; one that is like the leader only needs partners that aren't.
-    marked = marked.withColumn("least", F.when(F.col("far"), beyond).otherwise(F.col("differing") * (1 - share) / 2))
-    entries = marked.select("group", "doc_id", "member", "far", "n_shingles", "differing", "least", F.explode("tokens").alias("token"))
+    partner = F.when(F.col("far"), F.col("closest.excess")).otherwise(F.col("far_excess"))
+    marked = marked.withColumn("least", F.greatest(F.ceil((F.col("excess") + partner) / unit), F.lit(1)))
+    entries = marked.select("group", "doc_id", "member", "far", "excess", "least", F.explode("tokens").alias("token"))
     holders = entries.groupBy("group", "token").agg(
         F.count("*").alias("holders"), F.count_if("far").alias("far_holders"), F.count_if("member").alias("members")
     )
@@ -280,20 +295,20 @@ def _pairs_apart_from_leaders(present: DataFrame, min_percent: int) -> DataFrame
         entries.join(holders, ["group", "token"])
         .withColumn("place", F.row_number().over(own.orderBy("holders", "token")))
         .withColumn("held", F.count("*").over(own))
-        .where(F.col("place") <= F.col("held") - F.ceil(F.col("least") - ROUNDING) + 1)
+        .where(F.col("place") <= F.col("held") - F.col("least") + 1)
         .drop("least", "holders")
         .checkpoint()
     )
     a, b = rare.where("far").alias("a"), rare.alias("b")
     col = lambda name: (F.col(f"a.{name}"), F.col(f"b.{name}"))
-    total = lambda name: sum(col(name))
-    needed = F.ceil((total("differing") - share * total("n_shingles")) / 2 - ROUNDING)
+    needed = F.ceil((F.col("a.excess") + F.col("b.excess")) / unit)
     rare_in_both = [F.col(f"{c}.place") <= F.col(f"{c}.held") - needed + 1 for c in "ab"]
     once = F.when(F.col("b.far"), F.col("a.doc_id") < F.col("b.doc_id")).otherwise(True)
     same = (F.col("a.group") == F.col("b.group")) & (F.col("a.token") == F.col("b.token"))
     return (
         a.join(b, same & once & (F.col("a.member") | F.col("b.member")) & rare_in_both[0] & rare_in_both[1])
         .select(F.least(*col("doc_id")).alias("a"), F.greatest(*col("doc_id")).alias("b"))
+        .union(close)
         .distinct()
     )
 

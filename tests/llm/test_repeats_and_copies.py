@@ -47,6 +47,18 @@ def edited_copies() -> list[tuple]:
     return [(k, " ".join(words), 1, None) for k, words in enumerate(rng.sample(texts, len(texts)))]
 
 
+def copies_of_an_edited_text() -> list[tuple]:
+    """Made-up copies of one text, each with an edit of its own; two share another edit and are alike, but not like the rest."""
+    copies = [(10, None, 1, None), (11, "", 1, None)]
+    for doc_id, (own, shared) in enumerate([(20, []), (40, [60]), (80, [60]), (90, [])]):
+        words = [f"u{k}" for k in range(104)]
+        words[own] = f"own{doc_id}"
+        for at in shared:
+            words[at] = "shared"
+        copies.append((doc_id, " ".join(words), 1, None))
+    return copies
+
+
 def windows(text: str | None, width: int = 50) -> list[tuple]:
     words = (text or "").split()
     return [tuple(words[k : k + width]) for k in range(len(words) - width + 1)]
@@ -84,7 +96,7 @@ def test_passages_are_removed_and_listed_exactly(spark):
     assert all(sum(p.n_words for p in r.passages) == r.n_repeated for r in spans.values())
 
 
-@pytest.mark.parametrize("build", [texts, edited_copies])
+@pytest.mark.parametrize("build", [texts, edited_copies, copies_of_an_edited_text])
 def test_near_duplicates_match_all_pairs(spark, build):
     rows = build()
     sets = {}
