@@ -5,6 +5,11 @@ projection; vectors close to a split go to both sides.  Vectors that meet in a
 leaf of any tree are compared exactly.  The trees are drawn from a bounded
 sample, every vector is put into them, and leaves stay at about the same size
 however many vectors there are.  Equal vectors are compared once.
+
+Splits would part a large group of near copies again and again, so such crowds
+are sought in the sample first.  All vectors that may be linked with a member
+of a crowd are dealt into blocks, and every two blocks are compared whole.
+Members need no tree, as all their links are found there.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.hashing import mix
 from cartlens.operators.components import connected_components
 from cartlens.session import ensure_checkpoint_dir
 
@@ -26,6 +32,11 @@ SPILL = 0.12
 #: Vectors of a leaf, about, and of the sample that the splits are taken from.
 LEAF_ROWS = 800
 SAMPLE_ROWS = 20_000
+#: A vector linked with so many others, about, is the centre of a crowd; fewer than this many of the sample may be chance.
+CROWD_ROWS = 200
+CROWD_SAMPLE = 4
+#: Vectors of a crowd's block, about; two blocks are compared at a time.
+CROWD_BLOCK = 4000
 
 _BLOCK = 1024
 
@@ -67,9 +78,60 @@ class Tree:
                 waiting += [(node[3], some[places <= node[2]]), (node[4], some[places >= node[1]])]
 
 
-def plant(sample: np.ndarray, n_vectors: int) -> list[Tree]:
-    """Trees whose leaves hold about LEAF_ROWS of ``n_vectors`` vectors."""
-    rng, trees, next_leaf = np.random.default_rng(0), [], 0
+class Crowds:
+    """Centres of large groups of near copies in a sample of ``n_vectors``; their pairs of blocks are numbered as leaves."""
+
+    def __init__(self, sample: np.ndarray, n_vectors: int, min_cosine: float):
+        self.min_cosine = min_cosine
+        # Partners of a vector at the greatest angle from its centre are at twice that angle at most.
+        self.reach = 2 * min_cosine**2 - 1 - 1e-9 if min_cosine > 0 else -1.1
+        self.centres, self.leaves, self.next_leaf = np.zeros((0, sample.shape[1])), [], 0
+        if n_vectors <= LEAF_ROWS:
+            return
+        share = len(sample) / n_vectors
+        small, free, found = sample.astype(np.float32), np.ones(len(sample), bool), []
+        links = self._links(small, small)
+        while links[best := int(np.where(free, links, 0).argmax())] >= max(CROWD_ROWS * share, CROWD_SAMPLE) and free[best]:
+            near = free & (small @ small[best] >= min_cosine)
+            near[best] = True
+            free &= ~near
+            links -= self._links(small, small[near])
+            found.append(best)
+        self.centres = sample[found]
+        for centre in self.centres:
+            n_blocks = int(np.ceil((sample @ centre >= self.reach).sum() / share / CROWD_BLOCK))
+            pairs = np.full((n_blocks, n_blocks), -1)
+            some = np.triu_indices(n_blocks, min(n_blocks - 1, 1))
+            pairs[some] = pairs.T[some] = self.next_leaf + np.arange(len(some[0]))
+            self.next_leaf += len(some[0])
+            self.leaves.append([row[row >= 0] for row in pairs])
+
+    def _links(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many of the others each row is linked with."""
+        parts = [(rows[k : k + _BLOCK] @ others.T >= self.min_cosine).sum(1) for k in range(0, len(rows), _BLOCK)]
+        return np.concatenate([np.zeros(0, np.int64), *parts])
+
+    def place(self, ids: np.ndarray, rows: np.ndarray) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
+        """Leaves and the positions of the rows in each, and which rows are members of a crowd.
+
+        Two crowds' members meet in the first of both, so a member goes to none after its own.
+        """
+        placed, member = [], np.zeros(len(rows), bool)
+        hashes = mix(ids.astype(np.int64).view(np.uint64))
+        for centre, leaves in zip(self.centres, self.leaves):
+            cosines = rows @ centre
+            block = (hashes % np.uint64(len(leaves))).astype(np.int64)
+            here = ~member & (cosines >= self.reach)
+            for k in np.unique(block[here]):
+                some = np.flatnonzero(here & (block == k))
+                placed += [(int(leaf), some) for leaf in leaves[k]]
+            member |= cosines >= self.min_cosine
+        return placed, member
+
+
+def plant(sample: np.ndarray, n_vectors: float, next_leaf: int = 0) -> list[Tree]:
+    """Trees whose leaves hold about LEAF_ROWS of ``n_vectors`` vectors, numbered from ``next_leaf``."""
+    rng, trees = np.random.default_rng(0), []
     for _ in range(TREES):
         trees.append(Tree(sample, LEAF_ROWS * len(sample) / max(n_vectors, 1), next_leaf, rng))
         next_leaf = trees[-1].next_leaf
@@ -115,7 +177,7 @@ def near_duplicate_vectors(
     """``vec_id, n_links, component_id, kept`` for every vector that has an id.
 
     Vectors with a cosine of at least ``min_cosine`` are linked if they meet
-    in a leaf, which nearly all do; pairs below it never are.  ``n_links``
+    in a leaf or a crowd, which nearly all do; pairs below it never are.  ``n_links``
     counts the linked vectors, ``component_id`` is the smallest id that links
     lead to, and that vector is ``kept``.  Vectors that are null, zero or have
     null or non-finite values link with nothing.  All others must have the
@@ -139,16 +201,21 @@ def near_duplicate_vectors(
         .checkpoint()
     )
     sample = kinds.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toArrow().column("vector")
-    trees = plant(_unit(sample) if len(sample) else np.zeros((0, 1)), kinds.count())
+    sample, n_vectors = _unit(sample) if len(sample) else np.zeros((0, 1)), kinds.count()
+    crowds = Crowds(sample, n_vectors, min_cosine)
+    apart = sample[~crowds.place(np.arange(len(sample)), sample)[1]]
+    trees = plant(apart, n_vectors * len(apart) / max(len(sample), 1), crowds.next_leaf)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = _unit(batch.column("vector")) if batch.num_rows else np.zeros((0, 1))
             leaves = [[] for _ in range(batch.num_rows)]
-            for tree in trees:
-                for leaf, some in tree.place(unit):
-                    for k in some:
-                        leaves[k].append(leaf)
+            placed, member = crowds.place(batch.column("vec_id").to_numpy(), unit)
+            others = np.flatnonzero(~member)
+            placed += [(leaf, others[some]) for tree in trees for leaf, some in tree.place(unit[others])]
+            for leaf, some in placed:
+                for k in some:
+                    leaves[k].append(leaf)
             at = np.repeat(np.arange(batch.num_rows), [len(x) for x in leaves])
             own = pa.array([x for found in leaves for x in found], pa.int32())
             met = pa.array(leaves, pa.list_(pa.int32())).take(pa.array(at))

@@ -131,6 +131,18 @@ def test_near_duplicate_vectors(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k, _ in odd)
 
 
+def test_large_group_of_unequal_near_copies(spark):
+    rng = np.random.default_rng(2)
+    copies = rng.normal(size=16) + rng.normal(scale=0.2, size=(5000, 16))
+    vectors = np.concatenate([rng.normal(size=(3000, 16)), copies])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    rows = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = np.array([r.n_links for r in near_duplicate_vectors(rows).orderBy("vec_id").collect()])
+    assert (found <= links).all()
+    assert found.sum() >= 0.999 * links.sum()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert remove_repeated_passages(docs).count() == repeated_passages(docs).count() == near_duplicates(docs).count() == 0
