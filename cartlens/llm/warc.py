@@ -77,10 +77,10 @@ def write_archives(
     revisits = (
         headers.join(originals, ["digest", "size"])
         .where("page_id < original.page_id")
-        .select("page_id", F.col("original.page_id").alias("refers_to"), F.col("original.url").alias("refers_url"))
+        .select("page_id", "digest", "size", F.col("original.page_id").alias("refers_to"), F.col("original.url").alias("refers_url"))
         .distinct()
     )
-    resolved = records.join(revisits.hint("shuffle_hash"), "page_id", "left")
+    resolved = records.join(revisits.hint("shuffle_hash"), ["page_id", "digest", "size"], "left")
     again = F.col("refers_to").isNotNull()
     uri = lambda c: F.format_string("<urn:page:%d>", c)
     http = F.concat(

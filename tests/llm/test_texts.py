@@ -45,6 +45,15 @@ def test_archives_come_back_without_repeated_payloads(spark, scratch):
         assert rows[page_id].payload == (None if page_id in (1, 2) else payload)
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark, scratch):
+    one, two, three = ("a" * 2000, "b" * 2000, "c" * 2000)
+    pages = [(1, "u", one), (1, "u", two), (1, "u", three), (2, "v", one), (3, "w", two)]
+    path = scratch + "/archives"
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = [(r.page_id, r.refers_to, r.payload and r.payload.decode()) for r in read_archives(spark, path).collect()]
+    assert sorted(found, key=str) == sorted([(1, 2, None), (1, 3, None), (1, None, three), (2, None, one), (3, None, two)], key=str)
+
+
 def test_models_hold_on_texts_they_have_not_seen(spark):
     # Made-up words stand for insults and for two languages.
     rng = random.Random(4)
