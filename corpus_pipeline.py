@@ -22,10 +22,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_texts(docs, model, into="toxicity").where("toxicity < 0.5").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Documents read from Parquet files with ``row_key``: a number of each row's own, the same at every reading; null without an id."""
+    paths = sorted(r.row_file for r in docs.select(F.col("_metadata.file_path").alias("row_file")).distinct().collect())
+    files = docs.sparkSession.createDataFrame([(path, k << 40) for k, path in enumerate(paths)], "row_file string, first_key long")
+    placed = docs.withColumns({"row_file": F.col("_metadata.file_path"), "row_index": F.col("_metadata.row_index")})
+    key = F.when(F.col("doc_id").isNotNull(), F.col("first_key") + F.col("row_index"))
+    return placed.join(F.broadcast(files), "row_file").select(*docs.columns, key.alias("row_key"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates, and all documents without any."""
-    copies = jaccard_join.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """The first document of every group of near duplicates, and all documents without any.
+
+    Rows are told apart even if they share an id: of equal ones a single row stays.
+    """
+    keyed = with_row_keys(docs)
+    groups = jaccard_join.near_duplicates(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    rows = groups.join(keyed.select("row_key", "doc_id"), "row_key").checkpoint()
+    first = rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    copies = rows.join(first, "row_key", "left_anti").select("row_key")
+    return keyed.join(copies.hint("shuffle_hash"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
