@@ -2,7 +2,7 @@
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 (page_id, url, html), ``labels`` (doc_id, quality, toxic) and ``embeddings``
-(vec_id, embedding).
+(vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import bpe, embedding_dedup, fingerprints, jaccard_join, language, mixing, substring_dedup, suffix_dedup, toxicity, warc
+from cartlens.llm import bpe, embedding_dedup, fingerprints, jaccard_join, language, mixing, phrases
+from cartlens.llm import substring_dedup, suffix_dedup, top_products, toxicity, vector_codes, warc
 from cartlens.llm.training import fold
 from cartlens.session import fresh_dir
 from cartlens.sources.tables import read_table
@@ -109,3 +110,21 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all texts and of edited versions, and how alike they are."""
     found = fingerprints.fingerprints_with_edits(read_table(spark, data_dir, "documents"))
     return found.withColumn("edited", F.sha2(F.encode("edited", "UTF-8"), 256)).withColumnRenamed("edited", "edited_sha256")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return top_products.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two and three words that go together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents", ["text", "lang"]))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, with what it loses, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]))
+    digest = F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
