@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartlens.llm.hashing import blocks, text_bytes
 from cartlens.llm.training import fit, sampled_texts
@@ -112,19 +113,22 @@ def train(texts: pa.Array, labels: list) -> dict[str, np.ndarray]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """A model from documents (doc_id, text) and their languages (doc_id, label)."""
+    """A model from documents (doc_id, text) and their languages (doc_id, label); without any an empty one."""
     return fit(sampled_texts(docs, labels, per_language), train)
 
 
 def tell_languages(docs: DataFrame, model: dict[str, np.ndarray], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score, trusted`` of every text, from all of it.
 
-    Texts that are null or have no letter are ``und`` with score 0.  A
-    prediction whose score is below the calibrated limit isn't ``trusted``;
+    Texts that are null or have no letter are ``und`` with score 0, and so are
+    all texts if the model is empty.  A prediction whose score is below the calibrated limit isn't ``trusted``;
     take it as unknown where a wrong language does harm.  Rows that repeat an
     id or have none get their own prediction.  Other columns are not read.
     """
 
+    if not model:
+        return docs.select(F.col(id_column).alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("trusted"))
+
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.append(model["languages"], UNKNOWN)
         for batch in blocks(batches, size=BLOCK_BYTES):

@@ -25,7 +25,7 @@ PARTS_BITS = 12
 
 def word_count(text: Column) -> Column:
     """Words of a text, and 1 at least, so that every document takes room."""
-    words = F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"))
+    words = F.size(F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")), " "))
     return F.greatest(words, F.lit(1)).cast("long")
 
 

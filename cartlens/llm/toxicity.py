@@ -73,7 +73,7 @@ def train(texts: pa.Array, labels: list) -> dict[str, np.ndarray]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> dict[str, np.ndarray]:
-    """A model from documents (doc_id, text) and labels (doc_id, label: 0 or 1)."""
+    """A model from documents (doc_id, text) and labels (doc_id, label: 0 or 1); without labelled texts an empty one."""
     return fit(sampled_texts(docs, labels, per_label), train)
 
 
@@ -81,9 +81,11 @@ def score_texts(docs: DataFrame, model: dict[str, np.ndarray], text_column: str
     """``docs`` with how likely each text is toxic, from 0 to 1, in ``into``.
 
     Every word of every text counts.  Null and empty texts get the score of a
-    text without any known feature.  A column that has the name ``into`` is
-    replaced.
+    text without any known feature, and all texts 0 if the model is empty.  A
+    column that has the name ``into`` is replaced.
     """
+    if not model:
+        return docs.drop(into).withColumn(into, F.lit(0.0))
     schema = docs.drop(into).withColumn(into, F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

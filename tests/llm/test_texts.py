@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm import fingerprints, language, toxicity
 from cartlens.llm.bpe import decode_tokens, encode_texts
-from cartlens.llm.mixing import mix_sources
+from cartlens.llm.mixing import mix_sources, word_count
 from cartlens.llm.warc import read_archives, write_archives
 
 TEXTS = [None, "", " ", "a", "don't  stop\n\n now", "x" * 70_000, "naïve 日本語 🎉 \t", "<|endoftext|> and<|endoftext|>", "'re 12345 $$$", "a", "  \x00 end "]
@@ -120,3 +120,19 @@ def test_fingerprints_estimate_likeness(spark):
         assert abs(row.near_edited - likeness(text, edited)) < 0.2
         assert abs(row.near_next - likeness(text, following)) < 0.2
     assert fingerprints.fingerprints_with_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_models_without_any_label(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    for some in (docs, docs.where("false")):
+        labels = some.select("doc_id", F.col("lang").alias("label")).where("label IS NOT NULL")
+        scored = toxicity.score_texts(some, toxicity.learn(some, labels))
+        assert {r.toxicity for r in scored.collect()} == ({0.0} if some is docs else set())
+        told = language.tell_languages(some, language.learn(some, labels)).collect()
+        assert {(r.lang_pred, r.score, r.trusted) for r in told} == ({("und", 0.0, False)} if some is docs else set())
+
+
+def test_outer_white_space_is_no_word(spark):
+    texts = [("a b\n", 2), ("\n a b", 2), (" \t", 1), (None, 1), ("a", 1), ("a\r\nb\x0bc ", 3)]
+    rows = spark.createDataFrame(texts, "text string, n long").select("n", word_count(F.col("text")).alias("found")).collect()
+    assert [r.found for r in rows] == [r.n for r in rows]
