@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cartlens.llm.hashing import blocks, mix
+from cartlens.llm.hashing import blocks, mix, release_memory
 
 PACKED_TYPE = "bucket int, settled boolean, ids binary, runs binary, keys binary"
 _PACKED = pa.schema(
@@ -42,6 +42,8 @@ def over_buckets(packed: DataFrame, buckets: int, work: Callable[[pa.Table], pa.
         rows = list(batches)
         if rows:
             yield from work(pa.Table.from_batches(rows)).to_batches()
+        del rows
+        release_memory()
 
     return packed.repartitionById(buckets, "bucket").mapInArrow(run, schema)
 

@@ -8,6 +8,8 @@ that running sums give every window at once.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,8 +75,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
+def release_memory() -> None:
+    """Give memory that isn't used any more back to the system.
+
+    Python workers live on between tasks, and would each keep the most that
+    any task has taken, beside the JVM and the other workers.
+    """
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # only glibc has this call
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, one row at least."""
+    """The same rows in batches of about ``size`` bytes of text, one row at least; memory is released in the end."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         start = 0
@@ -83,6 +96,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+    release_memory()
 
 
 def word_hashes(
