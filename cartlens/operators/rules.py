@@ -224,6 +224,22 @@ def association_rules_set(baskets: DataFrame, with_lift: bool = False) -> DataFr
     )
 
 
+def associated_pairs(baskets: DataFrame, min_pair_count: int, min_lift: int) -> DataFrame:
+    """Unordered pairs of items (a < b) that enough baskets hold together, and
+    ``min_lift`` times as many as if items were bought independently.
+
+    Lift is compared exactly, as pair_count × baskets >= min_lift ×
+    antecedent_count × consequent_count in decimals.
+    """
+    wide = lambda c: c.cast("decimal(18,0)")
+    rules = association_rules_set(baskets, with_lift=True).where(F.col("antecedent") < F.col("consequent"))
+    together = wide(F.col("pair_count")) * wide(basket_total(baskets))
+    apart = wide(F.col("antecedent_count")) * wide(F.col("consequent_count"))
+    return rules.where((F.col("pair_count") >= min_pair_count) & (together >= apart * F.lit(min_lift))).select(
+        F.col("antecedent").alias("a"), F.col("consequent").alias("b"), "pair_count"
+    )
+
+
 def at_least_percent(count, total, threshold_pct) -> Column:
     """Exactly whether count / total × 100 >= threshold_pct, in decimals, so a
     ratio sitting on the threshold is never lost to double rounding."""

@@ -424,3 +424,12 @@ SELECT antecedent, consequent, p.n AS pair_count, f.n AS antecedent_count,
        p.n / (SELECT count(*) FROM b) * 100.0 AS support_pct, p.n / f.n * 100.0 AS confidence_pct
 FROM p JOIN f ON f.item = p.antecedent
 """
+
+# Each line once, without copied files; the outer marks and carriage returns off.
+LOG_CONSOLIDATION_JOB_SQL = f"""
+SELECT line FROM (
+  SELECT regexp_replace(regexp_replace(value, '^\\x{{FEFF}}+', ''), '\\r+$', '') AS line
+  FROM (SELECT DISTINCT source_path, line_no, value FROM till_log)
+  WHERE source_path NOT IN (SELECT source_path FROM ({DUPLICATE_LINE_REPORT_SQL}) WHERE kind = 'copied_file')
+) WHERE line <> '' AND NOT regexp_matches(line, '[\\r\\n]')
+"""

@@ -8,6 +8,7 @@ from cartlens.operators import receipts as RC
 from cartlens.operators import rules as R
 from cartlens.operators import sales as S
 from cartlens.operators.baskets import log_baskets
+from cartlens.operators.communities import communities
 from cartlens.sources.tables import receipt_lines, till_log
 
 
@@ -46,3 +47,13 @@ def unified_monthly_item_counts(spark: SparkSession, data_dir: str) -> DataFrame
     log_counts = S.monthly_item_counts(log_baskets(till_log(spark, data_dir)))
     receipt_counts = RC.receipt_monthly_counts(receipt_baskets(spark, data_dir))
     return RC.unified_monthly_item_counts(log_counts, receipt_counts)
+
+
+def co_purchase_groups(spark: SparkSession, data_dir: str, min_pair_count: int = 10, min_lift: int = 2) -> DataFrame:
+    """Items that are bought together more than with others, in groups for shelves and bundles.
+
+    Two items are linked if at least ``min_pair_count`` receipts hold both, and
+    ``min_lift`` times as many as chance would have it.
+    """
+    pairs = R.associated_pairs(receipt_baskets(spark, data_dir), min_pair_count, min_lift)
+    return communities(pairs, "a", "b", "pair_count").withColumnRenamed("node", "item")

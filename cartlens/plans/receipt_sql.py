@@ -109,3 +109,16 @@ FROM monthly_t l FULL OUTER JOIN rc r ON l.month = r.month AND l.item = r.item
 """
 
 BASKET_TABLE_UPSERT_JOB_SQL = RECEIPT_BASKET_LOAD_JOB_SQL
+
+STORE_DAILY_SALES_JOB_SQL = RECEIPT_BASKETS_CTE + """
+, sold AS (SELECT receipt_id, unnest(items) AS item FROM receipt_baskets),
+per_receipt AS (
+  SELECT receipt_id, count(*) AS units, count(*) FILTER (WHERE price IS NULL) AS unpriced_units,
+         coalesce(sum(price), 0) AS revenue
+  FROM sold LEFT JOIN price_list USING (item) GROUP BY receipt_id
+)
+SELECT store_code, CAST(sold_at AS DATE) AS sale_day, count(*) AS receipts,
+       CAST(coalesce(sum(units), 0) AS BIGINT) AS units, CAST(coalesce(sum(unpriced_units), 0) AS BIGINT) AS unpriced_units,
+       CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue, coalesce(sum(revenue), 0) / count(*) AS average_receipt
+FROM receipt_baskets LEFT JOIN per_receipt USING (receipt_id) GROUP BY 1, 2
+"""

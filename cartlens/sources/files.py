@@ -8,11 +8,13 @@ diverted to a side output because no line format can carry them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartlens.functions.columns import has_line_break
+from cartlens.operators.joins import broadcast_if_small
+from cartlens.session import ensure_checkpoint_dir
 
 LINE_SCHEMA = StructType([StructField("value", StringType(), True)])
 
@@ -71,6 +73,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
+def _decoded(path):
+    """A file's path from its URI (a literal '+' stays '+')."""
+    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+
+
 def number_lines(files: DataFrame, root: str | None = None) -> DataFrame:
     """Whole files (``value`` holding a file's text, with ``_metadata``) to
     numbered lines: source_path, line_no (from 1) and value.
@@ -79,8 +86,7 @@ def number_lines(files: DataFrame, root: str | None = None) -> DataFrame:
     its line; a final line feed ends the last line.  ``source_path`` is the
     decoded file path, relative to ``root`` when it lies under it.
     """
-    # The file path is a URI: decode it (a literal '+' stays '+').
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    path = _decoded(F.col("_metadata.file_path"))
     if root:
         prefix = root.rstrip("/") + "/"
         path = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
@@ -91,21 +97,57 @@ def number_lines(files: DataFrame, root: str | None = None) -> DataFrame:
     )
 
 
+BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+
+def _numbered_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines of the files under ``path``, each file read by as many tasks as it has splits.
+
+    A first pass counts the lines of every split.  A line's number is then its
+    place within its split, plus the lines of the splits before.  The text
+    reader leaves out a byte-order mark at the start of a file; where a file is
+    longer than its lines by those three bytes, the mark is put back.
+    """
+    lines = (
+        spark.read.schema(LINE_SCHEMA)
+        .options(recursiveFileLookup=True, lineSep="\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.monotonically_increasing_id().alias("place"),
+            "value",
+        )
+    )
+    splits = lines.groupBy("file", "start", "file_size").agg(
+        F.min("place").alias("first_place"), F.count("*").alias("n"), F.sum(F.octet_length("value") + 1).alias("bytes")
+    )
+    in_file = Window.partitionBy("file").orderBy("start")
+    before = F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    missing = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("file"))  # one byte less without a last line feed
+    marked = (F.col("start") == 0) & missing.isin(2, 3) & ~F.col("file").rlike(_COMPRESSED)
+    splits = splits.select("file", "start", "first_place", F.coalesce(before, F.lit(0)).alias("before"), marked.alias("marked"))
+    splits = splits.checkpoint()
+    number = F.col("place") - F.col("first_place") + F.col("before") + 1
+    mark = F.when(F.col("marked") & (number == 1), F.lit(BYTE_ORDER_MARK)).otherwise("")
+    return lines.join(broadcast_if_small(splits), ["file", "start"]).select(
+        _decoded(F.col("file")).alias("source_path"), number.alias("line_no"), F.concat(mark, "value").alias("value")
+    )
+
+
 def read_numbered_text(spark: SparkSession, paths) -> DataFrame:
     """Text log files as numbered lines (source_path, line_no, value).
 
-    Each file is read whole and split, so line numbers are exact; till logs
-    hold one till's month per file.  A path given twice contributes its
-    lines twice.
+    Lines end at line feeds only, so a carriage return stays part of its line.
+    Files may be of any size.  A path given twice contributes its lines twice.
     """
+    ensure_checkpoint_dir(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    frames = [
-        number_lines(spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(p, wholetext=True))
-        for p in paths
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = _numbered_splits(spark, paths[0])
+    for path in paths[1:]:
+        out = out.unionByName(_numbered_splits(spark, path))
     return out
 
 
@@ -156,6 +198,16 @@ def write_sorted_lines(spark: SparkSession, lines: DataFrame, output_dir: str, k
     )
 
 
+def write_text(lines: DataFrame, output_dir: str) -> None:
+    """Write the ``value`` column as text files whose size follows the data, not the tasks that made it.
+
+    Rows are rebalanced first: small partitions are merged and large ones
+    split, to about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each.
+    Fails if ``output_dir`` exists.
+    """
+    lines.select("value").hint("rebalance").write.mode("errorifexists").text(output_dir)
+
+
 def write_kv_report(spark: SparkSession, report: DataFrame, output_dir: str, rejected_dir: str,
                     key: str = "key", value: str = "value") -> DataFrame:
     """Write a key/value report as sorted text lines; divert unwritable keys.

@@ -48,19 +48,15 @@ MONTHLY_COUNT_SCHEMA = StructType(
 )
 
 
-#: Files that a partition of a table gets at most from one write.
-FILES_PER_PARTITION = 8
-
-
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite the partitions present in ``df`` and leave the others.
 
-    Rows are shuffled by partition and a salt first, so each partition has few
-    files, and one that holds most rows is still written by several tasks.
+    Rows are rebalanced by partition first: small partitions get one file, and
+    one that holds most rows is split over as many tasks and files as its size
+    asks for (``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each).
     """
-    salt = F.pmod(F.xxhash64(*[c for c in df.columns if c != partition_col]), F.lit(FILES_PER_PARTITION))
     (
-        df.repartition(partition_col, salt)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -102,3 +98,28 @@ def record_batch(spark: SparkSession, path: str, batch_id: str, **fields) -> Non
     """Append one row for a finished batch to a manifest folder."""
     row = {"batch_id": batch_id, **{k: str(v) for k, v in fields.items()}}
     spark.createDataFrame([row]).write.mode("append").parquet(path)
+
+
+class SnapshotTable:
+    """A table that is published as a whole, so that rows which are gone from a new result are gone from the table.
+
+    Every ``publish`` writes all rows to a folder of its own under ``root`` and
+    then records it.  Readers take the latest recorded snapshot, so they never
+    see half of one, and a run that stops early changes nothing.  Earlier
+    snapshots stay until the owner of the folder deletes them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.published = self.root + "/published"
+
+    def publish(self, rows: DataFrame) -> None:
+        name = f"snapshot-{uuid.uuid4().hex[:12]}"
+        number = batch_count(self.spark, self.published) + 1
+        rows.hint("rebalance").write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        record_batch(self.spark, self.published, name, number=number)
+
+    def read(self) -> DataFrame:
+        """The rows published last; fails if there are none yet."""
+        latest = self.spark.read.parquet(self.published).orderBy(F.col("number").cast("long").desc(), F.col("batch_id").desc()).first()
+        return self.spark.read.parquet(f"{self.root}/{latest.batch_id}")

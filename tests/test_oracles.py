@@ -4,7 +4,17 @@ import os
 
 import pytest
 
-from cartlens.plans import log_queries, log_sql, receipt_queries, receipt_sql, report_jobs, saved_count_queries, table_jobs
+from cartlens.plans import (
+    log_jobs,
+    log_queries,
+    log_sql,
+    receipt_queries,
+    receipt_sql,
+    report_jobs,
+    sales_jobs,
+    saved_count_queries,
+    table_jobs,
+)
 from tests.oracle import assert_same_rows, duck
 
 ALIASES = {"basket_text_export": table_jobs.run_basket_text_export_job}
@@ -16,7 +26,7 @@ def _query(name):
     for module in (log_queries, receipt_queries, saved_count_queries):
         if hasattr(module, name):
             return getattr(module, name)
-    for module in (report_jobs, table_jobs):
+    for module in (report_jobs, table_jobs, log_jobs, sales_jobs):
         if hasattr(module, "run_" + name):
             return getattr(module, "run_" + name)
     raise KeyError(name)

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.plans import table_jobs as T
+from cartlens.sources.files import read_numbered_text
 from cartlens.sources.store import write_partitions
 from tests.builders import receipts, rows, till_log
 
@@ -81,7 +83,42 @@ def test_partitions_have_few_files(spark, scratch):
     path = os.path.join(scratch, "table")
     write_partitions(spark.range(5000, numPartitions=40).selectExpr("id", "concat('m', id % 3) AS month"), path, "month")
     files = [len([f for f in os.listdir(os.path.join(path, d)) if f.startswith("part-")]) for d in os.listdir(path) if d.startswith("month=")]
-    assert len(files) == 3 and max(files) <= 8
+    assert files == [1, 1, 1]
+
+
+def test_large_partition_is_written_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "table")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(60_000, numPartitions=12).selectExpr("uuid() AS id", "if(id % 100 = 0, 'tiny', 'large') AS month")
+        write_partitions(rows, path, "month")
+    finally:
+        spark.conf.set(size, before)
+    files = {d: len([f for f in os.listdir(os.path.join(path, d)) if f.startswith("part-")]) for d in os.listdir(path) if d.startswith("month=")}
+    assert files["month=large"] > 8 and files["month=tiny"] <= 2
+    assert spark.read.parquet(path).count() == 60_000
+
+
+def test_one_large_text_log_is_read_by_several_tasks(spark, scratch):
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    # Made-up logs: one with a byte-order mark, accents and empty lines, one of a single line.
+    lines = ["\ufeff2024-5-1,caffè"] + ["" if k % 50 == 0 else f"2024-5-{k % 28 + 1},thé {k}" + "\r" * (k % 3 == 0) for k in range(1, 4000)]
+    for name, text in (("large.log", "\n".join(lines)), ("one.log", "2024-1-1,a\n"), ("none.log", "")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "8k")
+    try:
+        read = read_numbered_text(spark, folder)
+        assert read.where("source_path LIKE '%large.log'").select(F.spark_partition_id()).distinct().count() > 5
+        found = rows(read.select(F.element_at(F.split("source_path", "/"), -1).alias("name"), "line_no", "value"))
+    finally:
+        spark.conf.set(size, before)
+    assert found == [("large.log", k, line) for k, line in enumerate(lines, 1)] + [("one.log", 1, "2024-1-1,a")]
 
 
 def test_text_logs_keep_line_numbers(spark, scratch):
