@@ -104,8 +104,7 @@ def monthly_item_rows(baskets: DataFrame, on_undated: str = "skip") -> DataFrame
     return baskets.select("date_text", "month", gen).where(present).select(month.alias("month"), "item")
 
 
-# Baskets with more items than this get their pairs from the block join
-# below instead of one task's generator.
+# Baskets with more items than this are cut into blocks of positions first.
 LARGE_BASKET_ITEMS = 2048
 PAIR_BLOCK = 512
 
@@ -117,73 +116,28 @@ def _fits(baskets: DataFrame, items, max_items):
     return small
 
 
-def _generated_pairs(baskets: DataFrame, keep, items, max_items):
-    keep = list(keep)
-    source = F.col(items) if max_items is None else F.when(_fits(baskets, items, max_items), F.col(items))
-    gen, present = posexplode_each(source, "i", "antecedent")
-    first = baskets.select(*keep, F.col(items).alias("_items"), gen).where(present)
-    rest = F.slice("_items", F.col("i") + 2, F.size("_items") - F.col("i") - 1)
-    gen2, present2 = posexplode_each(rest, "_k", "consequent")
-    return (
-        first.select(*keep, "i", "antecedent", gen2)
-        .where(present2)
-        .select(*keep, "i", (F.col("i") + F.col("_k") + 1).alias("j"), "antecedent", "consequent")
-    )
+def spread_baskets(baskets: DataFrame, keep=(), items: str = "items", large_basket_items: int = LARGE_BASKET_ITEMS,
+                   block: int = PAIR_BLOCK) -> DataFrame:
+    """Baskets ready for work that grows with the square of their size.
 
-
-def _block_join_pairs(baskets: DataFrame, keep, key, items, min_items, block):
-    """Pairs of baskets with more than ``min_items`` items, spread over tasks.
-
-    Positions are cut into blocks of ``block``.  Every occurrence is copied
-    to the block pairs it takes part in, as the earlier side (its block with
-    each later or equal block) and as the later side; an equi-join on
-    (basket key, left block, right block) then meets each block pair in its
-    own group.  About n²/block rows are shuffled for a basket of n items,
-    and no task handles more than block² candidate pairs of one basket.
+    Columns: the kept ones, ``items``, ``first`` (a position) and ``own``, the
+    items from there on that this row stands for.  Nearly every basket is one
+    row and stays where it is.  One with more than ``large_basket_items``
+    items has a row for each ``block`` of its positions, and these are dealt
+    out to all tasks, so a huge basket can't hold up a single one.  A basket
+    without items has one row whose ``own`` is empty.
     """
-    keep, key = list(keep), list(key)
-    cols = list(dict.fromkeys(key + keep))
-    big = F.when(~_fits(baskets, items, min_items), F.col(items))
-    gen, present = posexplode_each(big, "pos", "item")
-    occ = baskets.select(*cols, F.size(items).alias("_n"), gen).where(present)
-    # Shuffled once by (basket, block): both sides of the join below read this
-    # one exchange, and a huge basket's blocks land on different tasks.
-    occ = (
-        occ.withColumn("_b", F.floor(F.col("pos") / block).cast("int"))
-        .withColumn("_nb", F.ceil(F.col("_n") / block).cast("int"))
-        .repartition(*key, "_b")
-    )
-    left = occ.select(
-        *cols,
-        F.col("pos").alias("i"),
-        F.col("item").alias("antecedent"),
-        F.col("_b").alias("_lb"),
-        F.explode(F.sequence("_b", F.col("_nb") - 1)).alias("_rb"),
-    )
-    right = occ.select(
-        *[F.col(c).alias("_r_" + c) for c in key],
-        F.col("pos").alias("j"),
-        F.col("item").alias("consequent"),
-        F.explode(F.sequence(F.lit(0), "_b")).alias("_lb2"),
-        F.col("_b").alias("_rb2"),
-    )
-    cond = [left[c].eqNullSafe(right["_r_" + c]) for c in key] + [
-        left["_lb"] == right["_lb2"],
-        left["_rb"] == right["_rb2"],
-        left["i"] < right["j"],
-    ]
-    return left.join(right, cond).select(*keep, "i", "j", "antecedent", "consequent")
-
-
-def _basket_key(baskets: DataFrame):
-    for key in (list(LINE_KEY), ["receipt_id"]):
-        if all(c in baskets.columns for c in key):
-            return key
-    return None
+    keep, fits = list(keep), _fits(baskets, items, large_basket_items)
+    small = baskets.select(*keep, F.col(items).alias("items"), F.lit(0).alias("first"), F.when(fits, F.col(items)).alias("own"))
+    starts = F.when(~fits, F.sequence(F.lit(0), F.size(items) - 1, F.lit(block)))
+    large = baskets.select(*keep, F.col(items).alias("items"), F.explode_outer(starts).alias("first")).where("first IS NOT NULL")
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = large.repartition(tasks, "first", F.xxhash64("items")).withColumn("own", F.slice("items", F.col("first") + 1, block))
+    return small.unionByName(large)
 
 
-def positional_pairs(baskets: DataFrame, keep=(), items: str = "items",
-                     large_basket_items: int | None = LARGE_BASKET_ITEMS, block: int = PAIR_BLOCK) -> DataFrame:
+def positional_pairs(baskets: DataFrame, keep=(), items: str = "items", large_basket_items: int = LARGE_BASKET_ITEMS,
+                     block: int = PAIR_BLOCK) -> DataFrame:
     """Every pair of positions i < j of each basket: kept columns, i, j,
     antecedent = items[i], consequent = items[j].
 
@@ -191,17 +145,19 @@ def positional_pairs(baskets: DataFrame, keep=(), items: str = "items",
     once.  Two nested generators stream the n(n-1)/2 pairs of a basket
     straight into whatever consumes them (usually a partial aggregate), so a
     basket of several hundred items never materialises its pairs as one
-    array.  Baskets above ``large_basket_items`` items (when the baskets
-    carry a key: source_path and line_no, or receipt_id) are instead split
-    into position blocks and paired through a join, so one huge basket
-    cannot pin its quadratic work on a single task.
+    array.  Larger ones are spread over tasks, see ``spread_baskets``.
     """
-    key = _basket_key(baskets)
-    if large_basket_items is None or key is None:
-        return _generated_pairs(baskets, keep, items, None)
-    small = _generated_pairs(baskets, keep, items, large_basket_items)
-    large = _block_join_pairs(baskets, keep, key, items, large_basket_items, block)
-    return small.unionByName(large)
+    keep = list(keep)
+    gen, present = posexplode_each("own", "_p", "antecedent")
+    first = spread_baskets(baskets, keep, items, large_basket_items, block).select(*keep, "items", "first", gen).where(present)
+    first = first.select(*keep, "items", (F.col("first") + F.col("_p")).alias("i"), "antecedent")
+    later = F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1)
+    gen2, present2 = posexplode_each(later, "_k", "consequent")
+    return (
+        first.select(*keep, "i", "antecedent", gen2)
+        .where(present2)
+        .select(*keep, "i", (F.col("i") + F.col("_k") + 1).alias("j"), "antecedent", "consequent")
+    )
 
 
 def item_pairs(baskets: DataFrame) -> DataFrame:
@@ -209,22 +165,29 @@ def item_pairs(baskets: DataFrame) -> DataFrame:
     return positional_pairs(baskets, keep=LINE_KEY)
 
 
-def tagged_rows(baskets: DataFrame) -> DataFrame:
+def tagged_rows(baskets: DataFrame, with_baskets: bool = False) -> DataFrame:
     """Item records (kind 'fq', consequent null) and pair records (kind
     'rule') of every basket in one pass.
 
     For each item occurrence one generator emits the item record followed by
     its pairs with every later position.  The kind comes from the generator
     position, never from the item text, so an item such as ``fq:x`` is data.
+    ``with_baskets`` adds one record of kind 'baskets' for every basket, which
+    has neither item.
     """
-    gen, present = posexplode_each("items", "i", "antecedent")
-    first = baskets.select("items", gen).where(present)
-    later = F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1)
-    with_self = F.concat(F.array(F.lit(None).cast("string")), later)
-    return first.select("antecedent", F.posexplode_outer(with_self).alias("_k", "consequent")).select(
-        F.when(F.col("_k") == 0, F.lit("fq")).otherwise(F.lit("rule")).alias("kind"),
-        "antecedent",
-        "consequent",
+    none = F.array(F.lit(None).cast("string"))
+    spread = spread_baskets(baskets)
+    if with_baskets:
+        # Position -1 stands for the basket itself.
+        headed = F.when(F.col("own").isNotNull(), F.when(F.col("first") == 0, F.concat(none, "own")).otherwise(F.col("own")))
+        spread = spread.withColumns({"own": headed, "first": F.when(F.col("first") == 0, -1).otherwise(F.col("first"))})
+    gen, present = posexplode_each("own", "_p", "antecedent")
+    first = spread.select("items", "first", gen).where(present).select("items", (F.col("first") + F.col("_p")).alias("i"), "antecedent")
+    later = F.concat(none, F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1))
+    second = F.when(F.col("i") < 0, none).otherwise(later) if with_baskets else later
+    kind = F.when(F.col("_k") > 0, "rule").when(F.col("i") < 0, "baskets").otherwise("fq")
+    return first.select("i", "antecedent", F.posexplode_outer(second).alias("_k", "consequent")).select(
+        kind.alias("kind"), "antecedent", "consequent"
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.columns import date_field, float32_percent, float32_text, line_fields, month_of_date_text
 from cartlens.operators import rules as R
 from cartlens.operators import sales as S
-from cartlens.operators.baskets import log_lines, parse_lines, sql_item_names
+from cartlens.operators.baskets import log_lines, parse_lines, sql_item_names, tagged_rows
 from cartlens.operators.ordering import with_global_position
 from cartlens.session import ensure_checkpoint_dir, fresh_dir
 from cartlens.sources import saved_counts as SC
@@ -116,24 +116,8 @@ def monthly_revenue_job(spark: SparkSession, inputs, prices: DataFrame, output_d
 
 
 def _counts_with_basket_total(baskets: DataFrame) -> DataFrame:
-    """Item, pair and basket counts from one generator and one aggregate.
-
-    Per basket the generator emits a 'baskets' record, then for every item
-    its 'fq' record followed by its 'rule' records with every later item.
-    """
-    none = F.array(F.lit(None).cast("string"))
-    # Outer generators: see ``cartlens.operators.baskets``; both arrays here
-    # always hold at least one element.
-    first = baskets.select("items", F.posexplode_outer(F.concat(none, F.col("items"))).alias("p", "antecedent"))
-    later = F.slice("items", F.col("p") + 1, F.size("items") - F.col("p"))
-    second = F.when(F.col("p") == 0, none).otherwise(F.concat(none, later))
-    rows = first.select("p", "antecedent", F.posexplode_outer(second).alias("k", "consequent")).select(
-        F.when(F.col("p") == 0, F.lit("baskets")).when(F.col("k") == 0, F.lit("fq")).otherwise(F.lit("rule")).alias(
-            "kind"
-        ),
-        "antecedent",
-        "consequent",
-    )
+    """Item, pair and basket counts from one reading and one aggregate."""
+    rows = tagged_rows(baskets, with_baskets=True)
     return rows.groupBy("kind", "antecedent", "consequent").agg(F.count(F.lit(1)).alias("frequency"))
 
 

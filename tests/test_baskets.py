@@ -1,6 +1,7 @@
 """Parsing lines into baskets and the row generators built on them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.operators import baskets as B
 from tests.builders import ORDERED, SAMPLE, rows, till_log, till_log_rows
@@ -110,15 +111,34 @@ def test_scan_prefixes_repeats_per_matching_prefix(spark):
 
 
 @pytest.mark.parametrize("threshold,block", [(3, 2), (4, 3), (1, 1), (8, 5), (0, 4)])
-def test_block_join_pairs_match_generated_pairs(spark, threshold, block):
+def test_pairs_of_cut_baskets_are_the_same(spark, threshold, block):
     lines = ["2016-1-1," + ",".join(f"i{k % 7}" for k in range(n)) for n in (0, 1, 2, 3, 5, 9, 17, 40)]
     b = B.log_baskets(till_log(spark, lines + ["x,a,b,a,c", "2016-1-2,,,x,"]))
-    want = rows(B.positional_pairs(b, keep=B.LINE_KEY, large_basket_items=None))
+    want = rows(B.positional_pairs(b, keep=B.LINE_KEY, large_basket_items=10**6))
     got = rows(B.positional_pairs(b, keep=B.LINE_KEY, large_basket_items=threshold, block=block))
     assert got == want
 
 
-def test_block_join_pairs_for_receipt_baskets(spark):
+@pytest.mark.parametrize("with_baskets", [False, True])
+def test_tagged_rows_of_cut_baskets_are_the_same(spark, monkeypatch, with_baskets):
+    lines = ["2016-1-1," + ",".join(f"i{k % 7}" for k in range(n)) for n in (0, 1, 2, 5, 17, 40)]
+    b = B.log_baskets(till_log(spark, [*lines, "x,a,b,a,c"]))
+    want = B.tagged_rows(b, with_baskets).groupBy("kind", "antecedent", "consequent").count()
+    assert want.where("kind = 'baskets'").agg(F.sum("count")).first()[0] == (7 if with_baskets else None)
+    want = sorted(map(str, want.collect()))
+    monkeypatch.setattr(B.spread_baskets, "__defaults__", ((), "items", 3, 2))
+    assert sorted(map(str, B.tagged_rows(b, with_baskets).groupBy("kind", "antecedent", "consequent").count().collect())) == want
+
+
+def test_a_huge_basket_is_spread_over_tasks(spark):
+    b = B.log_baskets(till_log(spark, ["2016-1-1," + ",".join(f"i{k}" for k in range(10_000)), "2016-1-1,a,b", "2016-1-1"]))
+    spread = B.spread_baskets(b).select("first", F.size("own").alias("n"), F.spark_partition_id().alias("task")).collect()
+    huge = [r for r in spread if r.n == 512 or r["first"]]
+    assert sum(r.n for r in huge) == 10_000 and len({r.task for r in huge}) > 4
+    assert B.item_pairs(b).where("i % 1000 = 0").count() == sum(9_999 - i for i in range(0, 10_000, 1000)) + 1
+
+
+def test_pairs_of_cut_receipt_baskets_are_the_same(spark):
     from cartlens.operators.receipts import receipt_baskets
     from tests.builders import receipts
     import datetime as dt
@@ -126,7 +146,7 @@ def test_block_join_pairs_for_receipt_baskets(spark):
     t = dt.datetime(2024, 1, 1)
     lt = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     b = receipt_baskets(receipts(spark, [(1, k, None, t, f"x{k % 3}", lt) for k in range(1, 30)]))
-    want = rows(B.positional_pairs(b, large_basket_items=None), "antecedent", "consequent")
+    want = rows(B.positional_pairs(b, large_basket_items=10**6), "antecedent", "consequent")
     got = rows(B.positional_pairs(b, large_basket_items=5, block=4), "antecedent", "consequent")
     assert got == want and len(got) == 29 * 28 // 2
 
