@@ -14,7 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 
 # A real-date candidate: four-digit year, one- or two-digit month and day.
@@ -131,6 +131,26 @@ def clean_item_text(texts: pd.Series) -> pd.Series:
     return texts.map(clean_text)
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def clean_item_lists(lists: pd.Series) -> pd.Series:
+    """Item lists with every item cleaned (see ``clean_text``), without null
+    and then empty ones; each spelling is cleaned once per batch."""
+    cleaned: dict[str | None, str | None] = {None: None}
+
+    def clean(items):
+        for item in items:
+            if item not in cleaned:
+                cleaned[item] = clean_text(item)
+        return [cleaned[item] for item in items if cleaned[item]]
+
+    return lists.map(lambda items: None if items is None else clean(items))
+
+
+def trimmed_text(text) -> Column:
+    """Text without outer white space and U+FEFF."""
+    return F.regexp_replace(_col(text), r"^[\s\x{FEFF}]+|[\s\x{FEFF}]+\z", "")
+
+
 def utc_instant(text: str) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant (session zone ignored)."""
     return F.to_timestamp(F.lit(text.strip() + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")

@@ -8,7 +8,7 @@ side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.baskets import explode_each, monthly_item_rows
@@ -188,26 +188,30 @@ def store_monthly_item_counts(baskets: DataFrame) -> DataFrame:
     )
 
 
-def store_daily_sales(receipt_baskets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Receipts, units, unpriced units, revenue and average receipt (in cents) per store and day.
+def sales_totals(receipt_baskets: DataFrame, keys: dict[str, Column], prices: DataFrame) -> DataFrame:
+    """receipts, units, unpriced_units and revenue (in cents) of receipt baskets, by the given columns.
 
-    The day is that of ``sold_at`` as it stands.  Receipts without a store are
-    one group, and those without items count as receipts.  Items are counted
-    by store and day before prices are joined; an item without a byte-exact
-    price adds to ``unpriced_units`` instead of revenue.
+    Receipts without items count as receipts.  Items are counted before prices
+    are joined; one without a byte-exact price adds to ``unpriced_units``
+    instead of revenue.
     """
-    day = ["store_code", "sale_day"]
-    items = receipt_baskets.select("store_code", F.to_date("sold_at").alias("sale_day"), F.posexplode_outer("items").alias("pos", "item"))
-    counted = items.groupBy(*day, "item").agg(F.count("item").alias("n"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("first"))
+    items = receipt_baskets.select(*[c.alias(name) for name, c in keys.items()], F.posexplode_outer("items").alias("pos", "item"))
+    counted = items.groupBy(*keys, "item").agg(F.count("item").alias("n"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("first"))
     priced = counted.join(lookup_prices(prices), "item", "left")
     total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("long")
-    return (
-        priced.groupBy(*day)
-        .agg(
-            total("first").alias("receipts"),
-            total("n").alias("units"),
-            total(F.when(F.col("price").isNull(), F.col("n"))).alias("unpriced_units"),
-            total(F.col("n") * F.col("price")).alias("revenue"),
-        )
-        .withColumn("average_receipt", F.col("revenue") / F.col("receipts"))
+    return priced.groupBy(*keys).agg(
+        total("first").alias("receipts"),
+        total("n").alias("units"),
+        total(F.when(F.col("price").isNull(), F.col("n"))).alias("unpriced_units"),
+        total(F.col("n") * F.col("price")).alias("revenue"),
     )
+
+
+def store_daily_sales(receipt_baskets: DataFrame, prices: DataFrame) -> DataFrame:
+    """Receipts, units, unpriced units, revenue and average receipt (in cents) per store and day.
+
+    The day is that of ``sold_at`` as it stands.  Receipts without a store are
+    one group.
+    """
+    keys = {"store_code": F.col("store_code"), "sale_day": F.to_date("sold_at")}
+    return sales_totals(receipt_baskets, keys, prices).withColumn("average_receipt", F.col("revenue") / F.col("receipts"))

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import baskets as B
+from cartlens.operators import completeness as C
 from cartlens.operators import rules as R
 from cartlens.operators import quality as Qa
 from cartlens.operators import sales as S
+from cartlens.session import ensure_checkpoint_dir
 from cartlens.sources.files import scan_prefixes
-from cartlens.sources.tables import price_list, stored_baskets, till_log
+from cartlens.sources.tables import price_list, read_table, stored_baskets, till_log
 
 
 def log_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +293,8 @@ def normalized_monthly_item_counts(spark: SparkSession, data_dir: str) -> DataFr
 
 def monthly_item_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which items sell more or less than in the month before, by cleaned spelling."""
-    return S.monthly_item_movers(normalized_monthly_item_counts(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    return S.monthly_item_movers(normalized_monthly_item_counts(spark, data_dir).checkpoint())
 
 
 # Path prefixes read together by default: one store, an overlapping
@@ -314,3 +317,9 @@ def monthly_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_monthly_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per store, month and item."""
     return S.store_monthly_item_counts(log_baskets(spark, data_dir))
+
+
+def missing_till_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till log files that never arrived, and lines that files lack."""
+    log = read_table(spark, data_dir, "till_log", ["source_path", "line_no"])
+    return C.missing_files(log).unionByName(C.missing_lines(log))

@@ -267,16 +267,16 @@ SELECT 'copied_file', copy_path, CAST(NULL AS BIGINT), CAST(2 AS BIGINT) FROM sa
 """
 
 # Cleaned spelling: outer white space and U+FEFF removed, NFC, lower case.
-_CLEAN = "lower(nfc_normalize(trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(65279))))"
+CLEAN_ITEM = "lower(nfc_normalize(trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(65279))))"
 
 ITEM_SPELLING_VARIANTS_SQL = LOG_BASKETS_CTE + f"""
-, c AS (SELECT {_CLEAN.format(x="item")} AS cleaned, item, item_count FROM item_count_t)
+, c AS (SELECT {CLEAN_ITEM.format(x="item")} AS cleaned, item, item_count FROM item_count_t)
 SELECT cleaned, item, item_count FROM c
 WHERE cleaned IN (SELECT cleaned FROM c GROUP BY cleaned HAVING count(*) >= 2)
 """
 
 UNPRICED_ITEMS_REPORT_SQL = LOG_BASKETS_CTE + f"""
-, u AS (SELECT item, item_count, {_CLEAN.format(x="item")} AS cleaned FROM item_count_t
+, u AS (SELECT item, item_count, {CLEAN_ITEM.format(x="item")} AS cleaned FROM item_count_t
         WHERE item NOT IN (SELECT item FROM price_list))
 SELECT u.item, u.item_count, u.cleaned, p.price AS cleaned_price
 FROM u LEFT JOIN price_list p ON p.item = u.cleaned
@@ -292,8 +292,8 @@ no AS (
   SELECT ym.y || '-' || CAST(CAST(ym.m AS INTEGER) AS VARCHAR) AS month, unnest(items) AS raw
   FROM nb WHERE ym.y <> ''
 )
-SELECT month, {_CLEAN.format(x="raw")} AS item, count(*) AS item_count FROM no
-WHERE {_CLEAN.format(x="raw")} <> ''
+SELECT month, {CLEAN_ITEM.format(x="raw")} AS item, count(*) AS item_count FROM no
+WHERE {CLEAN_ITEM.format(x="raw")} <> ''
 GROUP BY 1, 2
 """
 
@@ -433,3 +433,40 @@ SELECT line FROM (
   WHERE source_path NOT IN (SELECT source_path FROM ({DUPLICATE_LINE_REPORT_SQL}) WHERE kind = 'copied_file')
 ) WHERE line <> '' AND NOT regexp_matches(line, '[\\r\\n]')
 """
+
+MISSING_TILL_LOGS_SQL = r"""
+WITH paths AS (SELECT DISTINCT source_path AS p FROM till_log),
+files AS (
+  SELECT DISTINCT split_part(p, '/', 2) AS store,
+         regexp_replace(regexp_replace(split_part(p, '/', 4), '\.log$', ''), ' \(1\)$', '') AS till,
+         CAST(split_part(p, '/', 3) || '-01' AS DATE) AS m
+  FROM paths WHERE regexp_full_match(p, 'tills/[^/]+/[0-9]{4}-(0[1-9]|1[0-2])/[^/]+\.log')
+),
+spans AS (SELECT store, till, unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM files GROUP BY 1, 2),
+numbers AS (SELECT source_path, unnest(range(1, max(line_no) + 1)) AS n FROM till_log GROUP BY 1),
+absent AS (
+  SELECT source_path, n, n - row_number() OVER (PARTITION BY source_path ORDER BY n) AS island
+  FROM numbers WHERE (source_path, n) NOT IN (SELECT (source_path, line_no) FROM till_log)
+)
+SELECT 'missing_file' AS kind, 'tills/' || store || '/' || strftime(s.m, '%Y-%m') || '/' || till || '.log' AS source_path,
+       CAST(NULL AS BIGINT) AS first_line, CAST(NULL AS BIGINT) AS last_line
+FROM spans s WHERE NOT EXISTS (SELECT 1 FROM files f WHERE f.store = s.store AND f.till = s.till AND f.m = s.m)
+UNION ALL
+SELECT 'missing_lines', source_path, min(n), max(n) FROM absent GROUP BY source_path, island
+"""
+
+MERGED_RULE_REPORT_JOB_SQL = SAVED_COUNTS_CTE + """
+, own AS (SELECT run, antecedent AS item, count FROM parsed WHERE kind = 'fq'),
+needed AS (
+  SELECT run, antecedent AS item FROM parsed WHERE kind = 'rule' UNION SELECT run, consequent FROM parsed WHERE kind = 'rule'
+),
+lost AS (SELECT DISTINCT run FROM needed n WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.run = n.run AND o.item = n.item)),
+items AS (SELECT item, sum(count) AS n FROM own WHERE run NOT IN (SELECT run FROM lost) GROUP BY 1),
+rules AS (
+  SELECT antecedent, consequent, sum(count) AS n, count(DISTINCT run) AS runs
+  FROM parsed WHERE kind = 'rule' AND run NOT IN (SELECT run FROM lost) GROUP BY 1, 2
+)
+SELECT antecedent, consequent, CAST(rules.n AS BIGINT) AS pair_count, CAST(items.n AS BIGINT) AS antecedent_count,
+       runs AS run_count, CASE WHEN items.n <> 0 THEN rules.n / items.n END AS confidence
+FROM rules JOIN items ON item = antecedent
+"""

@@ -1,15 +1,18 @@
-"""Analyses of the structured receipt export."""
+"""Analyses of the structured receipt export and of customers' orders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlens.operators import completeness as C
+from cartlens.operators import planning as P
 from cartlens.operators import receipts as RC
 from cartlens.operators import rules as R
 from cartlens.operators import sales as S
 from cartlens.operators.baskets import log_baskets
 from cartlens.operators.communities import communities
-from cartlens.sources.tables import receipt_lines, till_log
+from cartlens.sources.tables import price_list, read_table, receipt_lines, till_log
 
 
 def receipt_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +60,32 @@ def co_purchase_groups(spark: SparkSession, data_dir: str, min_pair_count: int =
     """
     pairs = R.associated_pairs(receipt_baskets(spark, data_dir), min_pair_count, min_lift)
     return communities(pairs, "a", "b", "pair_count").withColumnRenamed("node", "item")
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How lines loaded after a month's close changed its sales per store."""
+    return C.month_close_restatement(receipt_lines(spark, data_dir), price_list(spark, data_dir))
+
+
+def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a store sold none of an item that it normally sells."""
+    return P.suspected_stockouts(receipt_baskets(spark, data_dir))
+
+
+def substitute_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five replacements for every item that has any."""
+    return P.substitute_items(receipt_baskets(spark, data_dir))
+
+
+def promotion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty items for a flyer that together are on the most receipts."""
+    return P.promotion_reach(spark, receipt_baskets(spark, data_dir))
+
+
+def next_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers buy on the visit after they bought an item, from their orders."""
+    orders = read_table(spark, data_dir, "orders", ["o_orderkey", "o_custkey", "o_orderdate"])
+    lines = read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_partkey"])
+    parts = read_table(spark, data_dir, "part", ["p_partkey", "p_name"])
+    bought = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).join(parts, F.col("l_partkey") == F.col("p_partkey"))
+    return P.next_purchase_rules(bought.select(F.col("o_custkey").alias("customer"), F.col("o_orderdate").alias("day"), F.col("p_name").alias("item")))

@@ -175,6 +175,23 @@ def saved_report_confidence_job(spark: SparkSession, reports: DataFrame, output_
     return spark.read.parquet(output_dir)
 
 
+def merged_rule_report_job(spark: SparkSession, reports: DataFrame, output_dir: str) -> DataFrame:
+    """One rule table from the saved reports of many runs, without reading baskets again.
+
+    Writes the rules to ``output_dir``, a new folder, runs that lost lines with
+    the items they lack to ``<output>_incomplete``, and lines that don't parse
+    to ``<output>_quarantine``.
+    """
+    require_new_dir(spark, output_dir)
+    parsed = _materialize(spark, SC.parse_saved_counts(reports))
+    bad = parsed.where(F.col("problem").isNotNull())
+    bad.select("run", "report_path", "line_no", "value", "problem").write.mode("errorifexists").parquet(output_dir + "_quarantine")
+    rules, incomplete = SC.merge_runs(parsed.where(F.col("problem").isNull()))
+    incomplete.write.mode("errorifexists").parquet(output_dir + "_incomplete")
+    rules.write.mode("errorifexists").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def support_confidence_job(spark: SparkSession, inputs, output_dir: str, input_format: str = "table") -> DataFrame:
     """Write the item and pair report of the logs, then give every rule in it its confidence, from the report alone."""
     support_count_job(spark, inputs, output_dir, input_format)
@@ -207,8 +224,8 @@ def spark_monthly_counts_job(spark: SparkSession, baskets: DataFrame) -> DataFra
 
 
 def spark_rule_report_job(spark: SparkSession, baskets: DataFrame, show: bool = True) -> DataFrame:
-    """Positional rules with support over item occurrences; prints the first twenty."""
-    rules = R.association_rules(baskets, "items")
+    """Positional rules with support over item occurrences, computed once; prints the first twenty."""
+    rules = _materialize(spark, R.association_rules(baskets, "items"))
     if show:
         R.preview(rules).show(20, truncate=False)
     return rules
@@ -265,3 +282,7 @@ def run_spark_monthly_counts_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_spark_rule_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark_rule_report_job(spark, parse_lines(log_lines(till_log(spark, data_dir))))
+
+
+def run_merged_rule_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merged_rule_report_job(spark, count_reports(spark, data_dir), fresh_dir(spark, "merged_rules"))

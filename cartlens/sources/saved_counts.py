@@ -51,6 +51,7 @@ def parse_saved_counts(lines: DataFrame) -> DataFrame:
         .when(is_fq, F.lit(None))
         .when(~is_rule, F.lit("key is neither fq:ITEM nor rule:A,B"))
         .when(~numbers_ok, F.lit("support-count is not two numbers"))
+        .when(F.abs(F.col("_support").try_cast("double")) == float("inf"), F.lit("support is too large"))
         .when(whole.isNull(), F.lit("pair count is too large"))
         .when(pair != whole.cast("double"), F.lit("pair count is not a whole number"))
     )
@@ -109,3 +110,28 @@ def confidence_from_saved_counts(counts: DataFrame) -> DataFrame:
     )
     orphans = rules.join(fq, ["run", "antecedent"], "left_anti")
     return joined, orphans
+
+
+def merge_runs(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(merged rules, incomplete runs) of saved counts (run, kind, antecedent, consequent, count).
+
+    A run is complete if every item on its rule lines has a count of its own.
+    Runs that lack one have lost lines and are left out as a whole; the second
+    table lists them with the items they lack.  Counts of all complete runs
+    add up; an item counts in runs without the rule too.
+    """
+    rules, items = counts.where("kind = 'rule'"), counts.where("kind = 'fq'").select("run", F.col("antecedent").alias("item"), "count")
+    needed = rules.select("run", F.explode(F.array("antecedent", "consequent")).alias("item")).distinct()
+    incomplete = needed.join(items.select("run", "item").distinct(), ["run", "item"], "left_anti")
+    lost = incomplete.select("run").distinct()
+    totals = items.join(lost, "run", "left_anti").groupBy(F.col("item").alias("antecedent")).agg(F.sum("count").alias("antecedent_count"))
+    merged = (
+        rules.join(lost, "run", "left_anti")
+        .groupBy("run", "antecedent", "consequent")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("antecedent", "consequent")
+        .agg(F.sum("count").alias("pair_count"), F.count("*").alias("run_count"))
+        .join(totals, "antecedent")
+    )
+    confidence = F.when(F.col("antecedent_count") != 0, F.col("pair_count") / F.col("antecedent_count"))
+    return merged.select("antecedent", "consequent", "pair_count", "antecedent_count", "run_count", confidence.alias("confidence")), incomplete

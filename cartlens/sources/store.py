@@ -114,6 +114,7 @@ class SnapshotTable:
         self.published = self.root + "/published"
 
     def publish(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
         name = f"snapshot-{uuid.uuid4().hex[:12]}"
         number = batch_count(self.spark, self.published) + 1
         rows.hint("rebalance").write.mode("errorifexists").parquet(f"{self.root}/{name}")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("till_log", "receipt_lines", "price_list", "count_reports", "stored_baskets")
+TABLES = ("till_log", "receipt_lines", "price_list", "count_reports", "stored_baskets", "orders", "lineitem", "part")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
