@@ -4,11 +4,13 @@ Pages with the same payload are found by its digest.  One of them is written
 as a response; the others become revisit records, which have fresh headers
 that name that response and no payload.  Archives are text files in which
 every record ends with two empty lines, as the format wants it, so Spark
-writes them to any storage it can reach, gzip-compressed, one per task.
+writes them to any storage it can reach, gzip-compressed.  Archives of other
+writers can be read too.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Payloads below this many bytes are always written out.
 MIN_REVISIT_BYTES = 1000
+#: Records of an archive at most, as each archive is read by one task.
+ARCHIVE_RECORDS = 20_000
 
 _LINE = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -32,10 +36,13 @@ _RECORD = pa.schema(
         ("payload_bytes", pa.int64()),
         ("payload_digest", pa.string()),
         ("payload", pa.binary()),
+        ("record_id", pa.string()),
+        ("refers_to_id", pa.string()),
     ]
 )
 _RECORD_TYPE = (
-    "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+    "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, "
+    "record_id string, refers_to_id string"
 )
 
 
@@ -53,8 +60,9 @@ def write_archives(
     url_column: str = "url",
     html_column: str = "html",
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    archive_records: int = ARCHIVE_RECORDS,
 ) -> None:
-    """Write one record for each page to new archives in the folder ``path``.
+    """Write one record for each page to new archives in the folder ``path``, with ``archive_records`` records each at most.
 
     Of the pages with the same payload of at least ``min_revisit_bytes``
     bytes, the one with the largest id is the response and the others revisit
@@ -108,16 +116,30 @@ def write_archives(
         F.lit(_LINE * 2),
         F.col("_body"),
     )
-    resolved.withColumn("_body", body).select(record.alias("value")).write.option("lineSep", _LINE * 2).option(
-        "compression", "gzip"
+    resolved.withColumn("_body", body).select(record.alias("value")).write.options(
+        lineSep=_LINE * 2, compression="gzip", maxRecordsPerFile=archive_records
     ).text(path)
 
 
+def _hex_digest(value: str | None) -> str | None:
+    """A SHA-1 digest in hexadecimal digits, from those or from base 32; null for other digests."""
+    kind, _, digest = (value or "").strip().partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return digest.lower() if len(digest) == 40 else base64.b32decode(digest.upper()).hex()
+
+
+def _page_id(record_id: str | None) -> int | None:
+    """The page's number, if the record was written here."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(found[1]) if found else None
+
+
 def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one archive, plain or compressed, in order.
+    """The responses and revisits of one archive, plain or compressed, in order; other records are passed over.
 
-    The payload's length and digest are taken from the payload itself where
-    the record holds it; a response whose digest doesn't fit is an error.
+    A payload's length and digest are taken from the payload itself where the
+    record holds it; a response whose own digest doesn't fit is an error.
     """
     if data[:2] == b"\x1f\x8b":
         parts = []
@@ -129,37 +151,45 @@ def parse_records(data: bytes) -> Iterator[dict]:
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split(_LINE)
+        lines = data[at:end].decode(errors="replace").split(_LINE)
         if not lines[0].startswith("WARC/"):
             raise ValueError(f"no WARC record at byte {at}")
-        headers = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines[1:])}
+        headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
         start = end + 4
         at = start + int(headers["content-length"])
         http, _, payload = data[start:at].partition(b"\r\n\r\n")
         at += 4
-        revisit = headers["warc-type"] == "revisit"
-        digest = headers["warc-payload-digest"].removeprefix("sha1:")
-        if not revisit and hashlib.sha1(payload).hexdigest() != digest:
-            raise ValueError(f"payload of {headers.get('warc-record-id')} doesn't fit its digest")
-        size = int(re.search(rb"(?i)content-length: (\d+)", http)[1]) if revisit else len(payload)
-        number = lambda name: int(headers[name].rpartition(":")[2].rstrip(">")) if name in headers else None
+        if headers["warc-type"] not in ("response", "revisit"):
+            continue
+        digest = _hex_digest(headers.get("warc-payload-digest"))
+        if headers["warc-type"] == "revisit":
+            length = re.search(rb"(?i)content-length:\s*(\d+)", http)
+            size, payload = int(length[1]) if length else None, None
+        else:
+            size, own = len(payload), hashlib.sha1(payload).hexdigest()
+            if digest not in (None, own):
+                raise ValueError(f"payload of {headers.get('warc-record-id')} doesn't fit its digest")
+            digest = own
         yield {
-            "page_id": number("warc-record-id"),
+            "page_id": _page_id(headers.get("warc-record-id")),
             "url": headers.get("warc-target-uri"),
             "record_type": headers["warc-type"],
-            "refers_to": number("warc-refers-to"),
+            "refers_to": _page_id(headers.get("warc-refers-to")),
             "payload_bytes": size,
             "payload_digest": digest,
-            "payload": None if revisit else payload,
+            "payload": payload,
+            "record_id": headers.get("warc-record-id"),
+            "refers_to_id": headers.get("warc-refers-to"),
         }
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the archives in a folder; without ``payloads`` that column is null.
+    """One row per response or revisit in the archives of a folder; without ``payloads`` that column is null.
 
     Each archive is read by one task, so archives should stay within a few
     hundred megabytes, as those written here do.  Revisit records have no
-    payload, but the length and digest of the one they stand for.
+    payload, but the length and digest of the one they stand for.  Records of
+    other writers have their ids as text, and no page_id.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,5 +206,5 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*part-*").load(path)
+    files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(parse, _RECORD_TYPE)

@@ -1,5 +1,7 @@
 """Tokens, archives, models, mixtures and fingerprints on small built rows."""
 
+import base64
+import gzip
 import hashlib
 import os
 import random
@@ -54,6 +56,39 @@ def test_archives_keep_every_payload_of_a_repeated_id(spark, scratch):
     assert sorted(found, key=str) == sorted([(1, 2, None), (1, 3, None), (1, None, three), (2, None, one), (3, None, two)], key=str)
 
 
+def test_archives_hold_a_limited_number_of_records(spark, scratch):
+    path = scratch + "/archives"
+    pages = spark.range(100, numPartitions=2).selectExpr("id AS page_id", "'u' AS url", "concat('page ', id) AS html")
+    write_archives(pages, path, archive_records=15)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) >= 7
+    assert sorted(r.page_id for r in read_archives(spark, path).collect()) == list(range(100))
+
+
+def test_archives_of_other_writers_are_read(spark, scratch):
+    # A made-up archive with a description, ids that aren't numbers, digests in base 32 or none, and a member for each record.
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\n"
+    records = [
+        ("warcinfo", "<urn:uuid:1>", "", "software: none\r\n"),
+        ("response", "<urn:uuid:2>", f"WARC-Payload-Digest: sha1:{digest}\r\nWARC-Target-URI: http://a\r\n", http + "hello"),
+        ("request", "<urn:uuid:3>", "", "GET / HTTP/1.1\r\n\r\n"),
+        ("response", "<urn:uuid:4>", "", http + "no digest"),
+        ("revisit", "<urn:uuid:5>", f"WARC-Payload-Digest: sha1:{digest}\r\nWARC-Refers-To:<urn:uuid:2>\r\n", "HTTP/1.1 200 OK\r\n\r\n"),
+    ]
+    os.makedirs(scratch + "/others")
+    with open(scratch + "/others/crawl.warc.gz", "wb") as file:
+        for kind, record_id, headers, body in records:
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {record_id}\r\n{headers}Content-Length: {len(body)}\r\n\r\n"
+            file.write(gzip.compress(f"{head}{body}\r\n\r\n".encode()))
+    rows = [(r.record_id, r.refers_to_id, r.page_id, r.payload, r.payload_bytes, r.payload_digest) for r in read_archives(spark, scratch + "/others").collect()]
+    hello, other = hashlib.sha1(b"hello").hexdigest(), hashlib.sha1(b"no digest").hexdigest()
+    assert rows == [
+        ("<urn:uuid:2>", None, None, b"hello", 5, hello),
+        ("<urn:uuid:4>", None, None, b"no digest", 9, other),
+        ("<urn:uuid:5>", "<urn:uuid:2>", None, None, None, hello),
+    ]
+
+
 def test_models_hold_on_texts_they_have_not_seen(spark):
     # Made-up words stand for insults and for two languages.
     rng = random.Random(4)
