@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cartlens.llm.hashing import blocks, mix, release_memory
+from cartlens.llm.hashing import PART_BYTES, blocks, mix, release_memory
 
 PACKED_TYPE = "bucket int, settled boolean, ids binary, runs binary, keys binary"
 _PACKED = pa.schema(
@@ -140,7 +140,9 @@ def shared_keys(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, sized_by):
-            keys, back, ids, lowest, done = found(*entries(batch))
+            # Hashing takes many times a text's size, so a block is hashed in parts and then compared as a whole.
+            parts = [entries(part) for part in blocks([batch], sized_by, PART_BYTES)]
+            keys, back, ids, lowest, done = found(*(np.concatenate(x) for x in zip(*parts)))
             rows = pack(keys[lowest], ids[lowest], bucket_of(keys[lowest], buckets), False, width)
             rows += pack(back[done], ids[done], by_document(ids[done], buckets), True, width)
             yield pa.RecordBatch.from_pylist(rows, _PACKED)

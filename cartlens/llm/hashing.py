@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes hashed at a time, and bytes of text handed on at a time.
+#: Bytes hashed at a time, and bytes of text handed on at a time: usually, and where only hashes stay.
 SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

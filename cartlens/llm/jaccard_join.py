@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.exchange import from_bytes, shared_keys
-from cartlens.llm.hashing import blocks, mix, shingle_hashes, word_hashes
+from cartlens.llm.hashing import PART_BYTES, blocks, mix, shingle_hashes, word_hashes
 from cartlens.llm.repeats import identified
 from cartlens.operators.components import connected_components
 from cartlens.session import ensure_checkpoint_dir
@@ -63,7 +63,7 @@ def shingle_sets(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, set_hash``: the size of each document's set and a hash that only equal sets share."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=PART_BYTES):
             hashes, rows = _distinct_shingles(batch, width)
             sizes = np.bincount(rows, minlength=batch.num_rows)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
