@@ -151,11 +151,15 @@ def report_lines(counts: DataFrame) -> DataFrame:
 
 
 def monthly_sales_summary(baskets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Units, revenue and a best-seller flag per month and item."""
-    rev = monthly_item_revenue(baskets, prices)
-    top = F.max("item_count").over(Window.partitionBy("month"))
-    return rev.select(
-        "month", "item", "item_count", "revenue", (F.col("item_count") == top).alias("is_best_seller")
+    """Units, revenue and a best-seller flag per month and item.
+
+    Each month's highest count is aggregated and joined back, so no task has
+    to hold and sort all items of a month.
+    """
+    revenue = monthly_item_revenue(baskets, prices)
+    top = monthly_item_counts(baskets).groupBy("month").agg(F.max("item_count").alias("top"))
+    return revenue.join(top, "month").select(
+        "month", "item", "item_count", "revenue", (F.col("item_count") == F.col("top")).alias("is_best_seller")
     )
 
 

@@ -246,13 +246,13 @@ class MonthlyCountStore:
         seen = self._committed("files", StructType([StructField("source_path", StringType())]))
         fresh = till_log_rows.join(seen, "source_path", "left_anti")
         ensure_checkpoint_dir(self.spark)
-        lines = log_lines(fresh).checkpoint(eager=True)
-        if lines.isEmpty():
+        files = fresh.select("source_path").distinct().checkpoint()
+        if files.isEmpty():
             return
-        merge = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        merge, lines = f"{batch_id}-{uuid.uuid4().hex[:12]}", log_lines(fresh)
         undated_lines(lines).write.parquet(f"{self.root}/quarantine/merge={merge}")
         S.monthly_item_counts(parse_lines(lines)).write.parquet(f"{self.root}/counts/merge={merge}")
-        lines.select("source_path").distinct().write.parquet(f"{self.root}/files/merge={merge}")
+        files.write.parquet(f"{self.root}/files/merge={merge}")
         record_batch(self.spark, self.commits_path, merge)
 
 

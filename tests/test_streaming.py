@@ -76,3 +76,20 @@ def test_pair_delta_stream(spark, scratch):
     _slice(spark, landing, [(1, 2, None, T0, "b", loaded), (1, 1, None, T0, "a", loaded)])
     RS.start_pair_count_deltas(spark, landing, ck, out).awaitTermination()
     assert rows(RS.pair_counts_from_deltas(spark, out)) == [("a", "b", 1), ("a", "c", 1), ("b", "c", 1)]
+
+
+def test_daily_counts_hold_every_line_that_came_in_time(spark, scratch):
+    landing, ck, out = (os.path.join(scratch, x) for x in ("landing", "ck", "daily"))
+    loaded = T0.replace(tzinfo=UTC)
+    day = lambda n: T0 + dt.timedelta(days=n)
+    slices = [
+        [(1, 1, "R1", day(0), "tea", loaded), (1, 1, "R1", day(0), "tea", loaded), (1, 2, "R1", day(0), "jam", loaded), (2, 1, "R1", day(1) - dt.timedelta(hours=1), "jam", loaded)],
+        [(3, 1, "R1", day(0), "tea", loaded), (3, 2, "R1", day(0), None, loaded)],  # 23 hours behind, so in time
+        [(4, 1, "R1", day(9), "milk", loaded)],  # closes the days before
+        [(5, 1, "R1", day(0), "tea", loaded), (6, 1, "R1", day(19), "milk", loaded)],  # the first one is too late
+    ]
+    for lines in slices:
+        _slice(spark, landing, lines)
+        RS.start_daily_item_counts(spark, landing, ck, out).awaitTermination()
+    closed = spark.read.parquet(out).where(f"sale_day <= date'{day(1).date()}'")
+    assert rows(closed, "sale_day", "item", "item_count") == [(day(0).date(), "jam", 1), (day(0).date(), "tea", 2), (day(1).date(), "jam", 1)]
