@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.hashing import blocks
+from cartlens.llm.hashing import PART_BYTES, blocks
 
 #: Words whose tokens a task keeps.
 KEPT_WORDS = 400_000
@@ -191,7 +191,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
                 return SPLIT.findall(text)
             return [w for k, part in enumerate(pieces.split(text)) for w in ([part] if k % 2 else SPLIT.findall(part))]
 
-        for batch in blocks(batches, text_column):
+        for batch in blocks(batches, text_column, PART_BYTES):
             texts = [split(t) for t in batch.column(text_column).to_pylist()]
             new = list(set().union(*texts) - known.keys())
             if len(known) + len(new) > KEPT_WORDS:
