@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from cartlens.functions.columns import date_field, float32_percent, float32_text, line_fields, month_of_date_text
 from cartlens.operators import rules as R
 from cartlens.operators import sales as S
-from cartlens.operators.baskets import log_lines, parse_lines, sql_item_names, tagged_rows
+from cartlens.operators.baskets import log_lines, parse_lines, sql_item_names
 from cartlens.operators.ordering import with_global_position
+from cartlens.operators.pair_counting import counted_pairs
 from cartlens.session import ensure_checkpoint_dir, fresh_dir
 from cartlens.sources import saved_counts as SC
 from cartlens.sources.files import (
@@ -117,8 +118,7 @@ def monthly_revenue_job(spark: SparkSession, inputs, prices: DataFrame, output_d
 
 def _counts_with_basket_total(baskets: DataFrame) -> DataFrame:
     """Item, pair and basket counts from one reading and one aggregate."""
-    rows = tagged_rows(baskets, with_baskets=True)
-    return rows.groupBy("kind", "antecedent", "consequent").agg(F.count(F.lit(1)).alias("frequency"))
+    return counted_pairs(baskets, with_items=True)
 
 
 def support_count_job(spark: SparkSession, inputs, output_dir: str, input_format: str = "table") -> DataFrame:
