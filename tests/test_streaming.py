@@ -93,3 +93,16 @@ def test_daily_counts_hold_every_line_that_came_in_time(spark, scratch):
         RS.start_daily_item_counts(spark, landing, ck, out).awaitTermination()
     closed = spark.read.parquet(out).where(f"sale_day <= date'{day(1).date()}'")
     assert rows(closed, "sale_day", "item", "item_count") == [(day(0).date(), "jam", 1), (day(0).date(), "tea", 2), (day(1).date(), "jam", 1)]
+
+
+def test_new_lines_of_many_receipts_change_pairs_together(spark):
+    entries = "array<struct<line_no: int, item: string, arrived: int>>"
+    receipts = spark.createDataFrame(
+        [
+            (1, [(1, "a", 1), (3, "c", 1), (2, "b", 2), (1, "a", 2)], 2),  # a late line, and a repeated one
+            (2, [(1, "a", 1), (2, "b", 1), (2, "b", 2)], 2),  # only a repeated line
+            (3, [(2, "b", 2), (1, "a", 2)], 2),  # a new receipt
+        ],
+        f"receipt_id long, entries {entries}, now int",
+    )
+    assert rows(RS.pair_deltas(receipts), "antecedent", "consequent", "delta") == [("a", "b", 2), ("b", "c", 1)]
