@@ -12,9 +12,14 @@ side, one task each, and the best one counts.
 
 A network with more links than a task should hold is made smaller first, by
 rounds of moves over all tables: in each round half of the nodes, chosen by a
-hash, may move, so that groups don't chase each other.  What the tasks find for
-the small network then starts a last series of such rounds for the whole one.
-The network never goes to the driver, which sees one quality per search.
+hash, may move, so that groups don't chase each other.  The searches start from
+that smaller network, and the best of them starts a last series of such rounds
+for the whole one.  The network never goes to the driver, which sees one
+quality per round.
+
+Every round's table is written and read again.  Spark then plans with the size
+of its files.  It would otherwise multiply the estimates of all joins before,
+to numbers of millions of digits after some rounds.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.session import ensure_checkpoint_dir
+from cartlens.session import fresh_dir
 
 #: Searches that run side by side, links that a task holds, and rounds of moves over tables at most.
 SEARCHES = 8
@@ -114,34 +119,40 @@ def _search(links: pa.Table) -> pa.Table:
     search, names = links.column("search")[0].as_py(), list(numbers)
     group = network.grouped(random.Random(search))
     quality = network.quality(group)
-    return pa.table({"search": pa.array([search] * len(names), pa.int32()), "node": names, "group": [str(g) for g in group], "quality": [quality] * len(names)})
+    return pa.table({"search": pa.array([search] * len(names), pa.int32()), "node": names, "group": group, "quality": [quality] * len(names)})
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` as read from files in the shared folder."""
+    path = fresh_dir(table.sparkSession, "communities")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def _one_round(nodes: DataFrame, links: DataFrame, weight: float, number: int) -> DataFrame:
     """``nodes`` after one round of moves; ``part`` is each node's share in the quality before it.
 
-    ``nodes`` has search, node, weight (of its links, inner ones twice), inner
-    (links within it), group, and best, the group in the best grouping so far.
+    ``nodes`` has node, weight (of its links, inner ones twice), inner (links
+    within it), group, and best, the group in the best grouping so far.
     """
-    totals = nodes.groupBy("search", "group").agg(F.sum("weight").alias("total"))
-    placed = nodes.join(totals, ["search", "group"])
-    ends = placed.select("search", F.col("node").alias("other"), F.col("group").alias("target"), F.col("total").alias("target_total"))
-    near = links.join(ends, ["search", "other"]).groupBy("search", "node", "target").agg(F.sum("w").alias("w"), F.max("target_total").alias("target_total"))
+    totals = nodes.groupBy("group").agg(F.sum("weight").alias("total"))
+    placed = nodes.join(totals, "group")
+    ends = placed.select(F.col("node").alias("other"), F.col("group").alias("target"), F.col("total").alias("target_total"))
+    near = links.join(ends, "other").groupBy("node", "target").agg(F.sum("w").alias("w"), F.max("target_total").alias("target_total"))
     own = F.col("target") == F.col("group")
     draw = F.col("weight") / (2.0 * weight)
     score = F.struct((F.col("w") - draw * F.col("target_total")).alias("score"), F.col("target"))
     found = (
-        placed.join(near, ["search", "node"], "left")
-        .groupBy("search", "node", "weight", "inner", "group", "best", "total")
+        placed.join(near, "node", "left")
+        .groupBy("node", "weight", "inner", "group", "best", "total")
         .agg(F.max(F.when(~own, score)).alias("move"), F.coalesce(F.max(F.when(own, F.col("w"))), F.lit(0.0)).alias("held"))
     )
     stays = F.col("held") - draw * (F.col("total") - F.col("weight"))
     gains = F.coalesce(F.col("move.score") - stays > LEAST_GAIN * weight, F.lit(False))
     share = 2 if number < 2 * ROUNDS // 3 else 4  # fewer in the end
-    moves = F.pmod(F.xxhash64("search", "node", F.lit(number)), F.lit(share)) == 0
+    moves = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(share)) == 0
     part = (F.col("inner") + F.col("held") / 2 - draw * F.col("total") / 2) / weight
     return found.select(
-        "search",
         "node",
         "weight",
         "inner",
@@ -153,34 +164,34 @@ def _one_round(nodes: DataFrame, links: DataFrame, weight: float, number: int) -
     )
 
 
-def _settle(nodes: DataFrame, links: DataFrame, weight: float) -> tuple[DataFrame, dict[int, float]]:
-    """Nodes with the best grouping that a series of rounds finds from ``group`` on, as ``best``, and its quality by search."""
-    quality: dict[int, float] = {}
+def _settle(nodes: DataFrame, links: DataFrame, weight: float) -> DataFrame:
+    """Nodes with the best grouping that a series of rounds finds from ``group`` on, as ``best``."""
+    quality = -2.0
     nodes = nodes.withColumn("best", F.col("group"))
     for number in range(ROUNDS + 1):
-        nodes = _one_round(nodes, links, weight, number).checkpoint()
-        seen = nodes.groupBy("search").agg(F.sum("part"), F.max("unsettled")).collect()
-        better = [row[0] for row in seen if row[1] > quality.get(row[0], -2.0) + LEAST_GAIN]
-        quality |= {row[0]: row[1] for row in seen if row[0] in better}
-        best = F.when(F.col("search").isin(better), F.col("before")).otherwise(F.col("best"))
-        nodes = nodes.select("search", "node", "weight", "inner", "group", best.alias("best"))
-        if not any(row[2] for row in seen):
+        nodes = _stored(_one_round(nodes, links, weight, number))
+        now, unsettled = nodes.agg(F.sum("part"), F.max("unsettled")).first()
+        best = "best"
+        if now > quality + LEAST_GAIN:
+            best, quality = "before", now
+        nodes = nodes.select("node", "weight", "inner", "group", F.col(best).alias("best"))
+        if not unsettled:
             break
-    return nodes.select("search", "node", "weight", "inner", "best"), quality
+    return nodes.select("node", "weight", "inner", "best")
 
 
 def _shrink(nodes: DataFrame, links: DataFrame, members: DataFrame, total: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Nodes, links and members with the groups that one series of rounds finds as nodes."""
-    found, _ = _settle(nodes, links, total)
-    group = found.select("search", "node", F.col("best").alias("group"))
+    found = _settle(nodes, links, total)
+    group = found.select("node", F.col("best").alias("group"))
     other = group.withColumnsRenamed({"node": "other", "group": "other_group"})
-    members = members.join(group, ["search", "node"]).select("search", "member", F.col("group").alias("node")).checkpoint()
-    merged = links.join(group, ["search", "node"]).join(other, ["search", "other"]).groupBy("search", "group", "other_group").agg(F.sum("w").alias("w"))
-    merged = merged.withColumnsRenamed({"group": "node", "other_group": "other"}).checkpoint()
-    within = merged.where("node = other").select("search", "node", (F.col("w") / 2).alias("within"))
-    sizes = found.groupBy("search", F.col("best").alias("node")).agg(F.sum("weight").alias("weight"), F.sum("inner").alias("inner"))
+    members = _stored(members.join(group, "node").select("member", F.col("group").alias("node")))
+    merged = links.join(group, "node").join(other, "other").groupBy("group", "other_group").agg(F.sum("w").alias("w"))
+    merged = _stored(merged.withColumnsRenamed({"group": "node", "other_group": "other"}))
+    within = merged.where("node = other").select("node", (F.col("w") / 2).alias("within"))
+    sizes = found.groupBy(F.col("best").alias("node")).agg(F.sum("weight").alias("weight"), F.sum("inner").alias("inner"))
     inner = (F.col("inner") + F.coalesce("within", F.lit(0.0))).alias("inner")
-    nodes = sizes.join(within, ["search", "node"], "left").select("search", "node", "weight", inner, F.col("node").alias("group"))
+    nodes = _stored(sizes.join(within, "node", "left").select("node", "weight", inner, F.col("node").alias("group")))
     return nodes, merged.where("node != other"), members
 
 
@@ -193,30 +204,32 @@ def communities(links: DataFrame, left: str, right: str, weight: str, task_links
     Without links there are no rows.  A search holds ``task_links`` links in
     one task at most.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    pairs = links.select(F.col(left).alias("node"), F.col(right).alias("other"), F.col(weight).cast("double").alias("w")).where("node != other AND w > 0")
-    pairs = pairs.unionByName(pairs.select(F.col("other").alias("node"), F.col("node").alias("other"), "w"))
-    pairs = pairs.groupBy("node", "other").agg(F.sum("w").alias("w")).checkpoint()
-    n_links, total = pairs.agg(F.count("*") / 2, F.coalesce(F.sum("w"), F.lit(0.0)) / 2).first()
-    searches = F.explode(F.sequence(F.lit(0), F.lit(SEARCHES - 1))).alias("search")
-    all_links = pairs.select(searches, "node", "other", "w")
-    all_nodes = pairs.groupBy("node").agg(F.sum("w").alias("weight")).select(searches, "node", "weight", F.lit(0.0).alias("inner"))
+    pairs = links.select(F.col(left).alias("a"), F.col(right).alias("b"), F.col(weight).cast("double").alias("w")).where("a != b AND w > 0")
+    pairs = _stored(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("w").alias("w")))
+    n_links, total = pairs.agg(F.count("*"), F.coalesce(F.sum("w"), F.lit(0.0))).first()
+    # Nodes are numbered in the order of their names.
+    names = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct().orderBy("name")
+    names = _stored(names.withColumn("member", F.monotonically_increasing_id()))
+    numbered = pairs.join(names.toDF("a", "node"), "a").join(names.toDF("b", "other"), "b")
+    all_links = _stored(numbered.select(F.explode(F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))).alias("link"), "w").select("link.*", "w"))
+    all_nodes = _stored(all_links.groupBy("node").agg(F.sum("w").alias("weight")).withColumn("inner", F.lit(0.0)))
 
     nodes, now = all_nodes.withColumn("group", F.col("node")), all_links
-    members, most, before = all_nodes.select("search", F.col("node").alias("member"), "node"), n_links, None
+    members, most, before = all_nodes.select(F.col("node").alias("member"), "node"), n_links, None
     while most > task_links and most != before:
         nodes, now, members = _shrink(nodes, now, members, total)
-        most, before = now.groupBy("search").count().agg(F.coalesce(F.max("count"), F.lit(0)) / 2).first()[0], most
+        most, before = now.count() // 2, most
     if most <= task_links:
-        typed = now.join(nodes.select("search", "node", "weight"), ["search", "node"]).withColumn("total", F.lit(float(total)))
-        found = typed.groupBy("search").applyInArrow(_search, "search int, node string, group string, quality double").checkpoint()
-        members = members.join(found, ["search", "node"], "left").select("search", "member", F.coalesce("group", F.concat(F.lit("alone "), "node")).alias("node"), "quality")
+        searches = F.explode(F.sequence(F.lit(0), F.lit(SEARCHES - 1))).alias("search")
+        typed = now.join(nodes.select("node", "weight"), "node").select(searches, "node", "other", "w", "weight", F.lit(float(total)).alias("total"))
+        found = _stored(typed.groupBy("search").applyInArrow(_search, "search int, node long, group long, quality double"))
+        best = found.groupBy("search").agg(F.max("quality").alias("quality")).orderBy(F.desc("quality"), "search").first()
+        chosen = found.where(F.col("search") == (best.search if best else 0)).select("node", "group")
+        # Nodes that have lost all links to others stay alone.
+        members = members.join(chosen, "node", "left").select("member", F.coalesce("group", -1 - F.col("node")).alias("node"))
     if n_links > task_links:
-        starts = all_nodes.join(members.select("search", F.col("member").alias("node"), F.col("node").alias("group")), ["search", "node"])
-        found, quality = _settle(starts, all_links, total)
-        members = found.select("search", F.col("node").alias("member"), F.col("best").alias("node"))
-    else:
-        quality = dict(found.groupBy("search").agg(F.max("quality")).collect())
-    chosen = members.where(F.col("search") == max(quality, key=lambda search: (quality[search], -search), default=0))
-    names = chosen.groupBy("node").agg(F.min("member").alias("group_name"), F.count("*").alias("group_size"))
-    return chosen.join(names, "node").select(F.col("member").alias("node"), "group_name", "group_size")
+        starts = all_nodes.join(members.select(F.col("member").alias("node"), F.col("node").alias("group")), "node")
+        members = _settle(starts, all_links, total).select(F.col("node").alias("member"), F.col("best").alias("node"))
+    named = members.join(names, "member").select("name", "node")
+    groups = named.groupBy("node").agg(F.min("name").alias("group_name"), F.count("*").alias("group_size"))
+    return named.join(groups, "node").select(F.col("name").alias("node"), "group_name", "group_size")

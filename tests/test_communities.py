@@ -61,6 +61,15 @@ def test_planted_groups_are_found(spark, task_links):
     assert {(r.node, r.group_name, r.group_size) for r in found} == {(f"g{g}-{a}", f"g{g}-0", 12) for g in range(6) for a in range(12)}
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    rng = random.Random(3)
+    links = [(f"i{a}", f"i{b}", rng.randint(10, 60)) for a in range(60) for b in range(a) if rng.random() < 0.3]
+    found = communities(spark.createDataFrame(links, LINKS), "a", "b", "n", 100)
+    assert found.count() == 60
+    size = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size < 10**80
+
+
 def test_without_links(spark):
     odd = [("a", "a", 5), (None, "b", 5), ("c", "d", None)]
     assert communities(spark.createDataFrame(odd, LINKS), "a", "b", "n").count() == 0
