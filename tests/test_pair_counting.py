@@ -43,3 +43,10 @@ def test_unordered_pairs_start_with_the_smaller_item(baskets):
 def test_no_table_of_single_pairs_is_aggregated(baskets):
     plan = P.counted_pairs(baskets)._jdf.queryExecution().executedPlan().toString()
     assert "posexplode" not in plan and "HashAggregate" not in plan
+
+
+def test_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("2024-1-2,a,,b,,",), ("2024-1-2",), (",",)], "value string")
+    items = B.parse_lines(lines).select("items")
+    assert [r.items for r in items.collect()] == [["a", "", "b"], [], []]
+    assert items._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
