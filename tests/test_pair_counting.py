@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import baskets as B
 from cartlens.operators import pair_counting as P
+from cartlens.operators import rules as R
 
 ITEMS = [["b", "a", "b", "b"], [], ["a"], ["é", "a", "fq:x", ""], ["c", "b", "a", "é", "b", "c", "a", "a"], ["b", "a"]]
 
@@ -45,6 +46,12 @@ def test_no_table_of_single_pairs_is_aggregated(baskets):
     assert "posexplode" not in plan and "HashAggregate" not in plan
 
 
+def test_first_rules_are_chosen_before_the_join(baskets):
+    found = R.preview(R.association_rules(baskets, first=3), 3)
+    assert found.collect() == R.preview(R.association_rules(baskets), 3).collect()
+    assert found._jdf.queryExecution().sparkPlan().toString().count("TakeOrderedAndProject") == 2
+
+
 def test_lines_are_split_once(spark):
     lines = spark.createDataFrame([("2024-1-2,a,,b,,",), ("2024-1-2",), (",",)], "value string")
     items = B.parse_lines(lines).select("items")
