@@ -121,6 +121,16 @@ def _counts_with_basket_total(baskets: DataFrame) -> DataFrame:
     return counted_pairs(baskets, with_items=True)
 
 
+def rule_values(rules: DataFrame, n_baskets) -> DataFrame:
+    """What a rule line says after its TAB, once for every frequency: frequency, support_pct, rule_value.
+
+    Millions of pairs share a few thousand frequencies, and the text of a
+    32-bit float takes far longer to find than a pair takes to count.
+    """
+    text = F.concat(float32_text(float32_percent("frequency", n_baskets)), F.lit("-"), float32_text("frequency"))
+    return rules.select("frequency").distinct().select("frequency", R.percent("frequency", n_baskets).alias("support_pct"), text.alias("rule_value"))
+
+
 def support_count_job(spark: SparkSession, inputs, output_dir: str, input_format: str = "table") -> DataFrame:
     """Item and positional pair counts from a single pass, written as the
     ``fq:ITEM<TAB>count`` / ``rule:A,B<TAB>support-count`` report.
@@ -138,11 +148,11 @@ def support_count_job(spark: SparkSession, inputs, output_dir: str, input_format
     key = F.when(is_rule, F.concat(F.lit("rule:"), "antecedent", F.lit(","), "consequent")).otherwise(
         F.concat(F.lit("fq:"), "antecedent")
     )
-    value = F.when(
-        is_rule,
-        F.concat(float32_text(float32_percent("frequency", n)), F.lit("-"), float32_text("frequency")),
-    ).otherwise(F.col("frequency").cast("string"))
-    rows = _report(records.withColumn("support_pct", F.when(is_rule, R.percent("frequency", n))), key, value)
+    rendered = _materialize(spark, rule_values(records.where(is_rule), n))
+    # k different frequencies take k * k / 2 pairs to count, so even the largest log has few enough to send to every task.
+    rows = records.join(F.broadcast(rendered), "frequency", "left")
+    rows = rows.withColumn("support_pct", F.when(is_rule, F.col("support_pct")))
+    rows = _report(rows, key, F.when(is_rule, F.col("rule_value")).otherwise(F.col("frequency").cast("string")))
     _write_report(spark, rows, output_dir)
     return rows.select(
         "kind", "antecedent", "consequent", "frequency", "support_pct", F.col("line").alias("report_line")

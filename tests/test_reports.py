@@ -191,3 +191,11 @@ def test_scan_text_reads_each_location(spark, scratch):
     assert scan_text(spark, [folder, folder]).count() == 6
     numbered = rows(read_numbered_text(spark, folder), "line_no", "value")
     assert numbered == [(1, "2016-1-1,a"), (2, ""), (3, "2016-1-2,b")]
+
+
+def test_rule_text_is_made_once_for_every_frequency(spark):
+    from cartlens.plans.report_jobs import rule_values
+
+    rules = spark.createDataFrame([(2,)] * 3 + [(1,)] * 5, "frequency long")
+    got = {r.frequency: r.rule_value for r in rule_values(rules, F.lit(18)).collect()}
+    assert rule_values(rules, F.lit(18)).count() == 2 and got == {1: "5.555556-1.0", 2: "11.111112-2.0"}
