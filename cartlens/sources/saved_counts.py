@@ -21,29 +21,31 @@ def parse_saved_counts(lines: DataFrame) -> DataFrame:
     """Every report line with its parse: report_path, line_no, value, run,
     kind, antecedent, consequent, count, support_pct and ``problem`` (null
     when the line parsed)."""
+    before_last = lambda text, last: F.left(text, F.length(text) - F.length(last) - 1)
+    after_tab, file_name = F.substring_index("value", "\t", -1), F.substring_index("report_path", "/", -1)
     split = lines.select(
         "report_path",
         "line_no",
         "value",
-        F.regexp_extract("report_path", r"(?s)^(.*)/[^/]*\z", 1).alias("run"),
+        before_last(F.col("report_path"), file_name).alias("run"),
         (F.instr("value", "\t") > 0).alias("_tab"),
-        F.regexp_extract("value", r"(?s)^(.*)\t[^\t]*\z", 1).alias("_key"),
-        F.regexp_extract("value", r"\t([^\t]*)\z", 1).alias("_num"),
+        before_last(F.col("value"), after_tab).alias("_key"),
+        after_tab.alias("_num"),
     )
     key, num = F.col("_key"), F.col("_num")
     fields = split.select(
         "*",
         (F.col("_tab") & key.startswith("fq:")).alias("_fq"),
         F.when(F.col("_tab") & key.startswith("rule:"), F.substring(key, 6, 1 << 30)).alias("_rest"),
-        F.regexp_extract(num, r"(?s)^(.*)-[^-]*\z", 1).alias("_support"),
-        F.regexp_extract(num, r"-([^-]*)\z", 1).alias("_pair"),
+        before_last(num, F.substring_index(num, "-", -1)).alias("_support"),
+        F.substring_index(num, "-", -1).alias("_pair"),
     )
     rest = F.col("_rest")
     is_fq = F.col("_fq")
     is_rule = ~is_fq & rest.isNotNull() & (F.instr(rest, ",") > 0)
     numbers_ok = (F.instr(num, "-") > 0) & F.col("_support").rlike(_NUMBER) & F.col("_pair").rlike(_NUMBER)
-    pair = F.col("_pair").try_cast("double")
-    whole = pair.try_cast("long")
+    fields = fields.withColumn("_count", F.col("_pair").try_cast("double")).withColumn("_whole", F.col("_count").try_cast("long"))
+    pair, whole = F.col("_count"), F.col("_whole")
     problem = (
         F.when(~F.col("_tab"), F.lit("no tab"))
         .when(is_fq & ~num.rlike(_INTEGER), F.lit("count is not an integer"))
@@ -56,11 +58,7 @@ def parse_saved_counts(lines: DataFrame) -> DataFrame:
         .when(pair != whole.cast("double"), F.lit("pair count is not a whole number"))
     )
     ok_rule = is_rule & numbers_ok
-    return fields.select(
-        "report_path",
-        "line_no",
-        "value",
-        "run",
+    parsed = F.struct(
         F.when(is_fq, F.lit("fq")).when(is_rule, F.lit("rule")).alias("kind"),
         F.when(is_fq, F.substring(key, 4, 1 << 30)).when(is_rule, F.substring_index(rest, ",", 1)).alias("antecedent"),
         F.when(is_rule, F.expr("substring(_rest, instr(_rest, ',') + 1)")).alias("consequent"),
@@ -68,6 +66,9 @@ def parse_saved_counts(lines: DataFrame) -> DataFrame:
         F.when(ok_rule, F.col("_support").try_cast("double")).alias("support_pct"),
         problem.alias("problem"),
     )
+    # A generator of one row: filters on the parsed columns stay behind it.  In front of it they
+    # would repeat the whole parse for every mention of a column, some hundred times a line.
+    return fields.select("report_path", "line_no", "value", "run", F.inline_outer(F.array(parsed)))
 
 
 def read_report_folders(spark: SparkSession, *paths: str) -> DataFrame:

@@ -199,3 +199,13 @@ def test_rule_text_is_made_once_for_every_frequency(spark):
     rules = spark.createDataFrame([(2,)] * 3 + [(1,)] * 5, "frequency long")
     got = {r.frequency: r.rule_value for r in rule_values(rules, F.lit(18)).collect()}
     assert rule_values(rules, F.lit(18)).count() == 2 and got == {1: "5.555556-1.0", 2: "11.111112-2.0"}
+
+
+def test_filters_do_not_repeat_the_parse_of_saved_lines(spark):
+    from cartlens.sources.saved_counts import read_saved_counts
+
+    lines = spark.createDataFrame([("runs/run-1/part-0", 1, "rule:a,b\t5.5-1.0"), ("runs/run-1/part-0", 2, "fq:a\tx")], "report_path string, line_no long, value string")
+    rules = read_saved_counts(lines).where("kind = 'rule' AND count > 0 AND antecedent IS NOT NULL")
+    assert [(r.run, r.antecedent, r.consequent, r["count"], r.support_pct) for r in rules.collect()] == [("runs/run-1", "a", "b", 1, 5.5)]
+    plan = rules._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("value#" in line and "Filter" in line for line in plan.splitlines())
