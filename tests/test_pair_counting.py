@@ -1,5 +1,6 @@
 """Counted pairs are those that the pairs one by one give."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +58,10 @@ def test_lines_are_split_once(spark):
     items = B.parse_lines(lines).select("items")
     assert [r.items for r in items.collect()] == [["a", "", "b"], [], []]
     assert items._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_packed_counts_are_compressed():
+    names = [f"semi skimmed milk {k % 9} multipack" for k in range(2000)]
+    counts = pa.RecordBatch.from_pydict({"by": [None] * 2000, "kind": [0] * 2000, "antecedent": names, "consequent": names[::-1], "n": range(2000)}, schema=P.COUNTS)
+    packed = P._packed(counts)
+    assert len(packed) < counts.nbytes / 4 and pa.ipc.open_stream(packed).read_next_batch().equals(counts)
