@@ -147,3 +147,12 @@ def test_thresholds_compare_exact_ratios(spark):
     assert rows(kept, "antecedent", "consequent") == [("a", "b"), ("b", "a")]
     stricter = R.filtered_rules(R.association_rules_set(b), 29.0, 29.5, R.basket_total(b))
     assert rows(stricter, "antecedent", "consequent") == [("b", "a")]
+
+
+def test_monthly_pairs_are_mirrored_after_the_joins(spark):
+    baskets = spark.createDataFrame([("2024-5", ["b", "a"]), ("2024-5", ["a"])], "month string, items array<string>")
+    rules = R.monthly_set_rules_with_lift(baskets)
+    got = {(r.antecedent, r.consequent): (r.pair_count, r.antecedent_count, r.consequent_count, r.lift) for r in rules.collect()}
+    assert got == {("a", "b"): (1, 2, 1, 1.0), ("b", "a"): (1, 1, 2, 1.0)}
+    plan = rules._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
