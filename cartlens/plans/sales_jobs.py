@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,9 +92,12 @@ def sales_history_job(spark: SparkSession, archive: DataFrame, till_log_rows: Da
     file, changes nothing.
     """
     history, undated = SnapshotTable(spark, table_dir), SnapshotTable(spark, table_dir + "_quarantine")
-    baskets = all_baskets(archive, till_log_rows, lines)
-    undated.publish(baskets.where("sale_date IS NULL").drop("sale_date"))
-    history.publish(baskets.where("sale_date IS NOT NULL").drop("date_text"))
+    baskets = all_baskets(archive, till_log_rows, lines).persist(StorageLevel.DISK_ONLY)  # both tables come from one reading
+    try:
+        undated.publish(baskets.where("sale_date IS NULL").drop("sale_date"))
+        history.publish(baskets.where("sale_date IS NOT NULL").drop("date_text"))
+    finally:
+        baskets.unpersist()
     return history.read()
 
 

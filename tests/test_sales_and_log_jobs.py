@@ -4,11 +4,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.operators.forecast import forecast_errors, forecast_units
 from cartlens.plans.log_jobs import log_consolidation_job
 from cartlens.plans.receipt_queries import co_purchase_groups
-from cartlens.plans.sales_jobs import demand_forecast_job, store_daily_sales_job
+from cartlens.plans.sales_jobs import demand_forecast_job, sales_history_job, store_daily_sales_job
 from tests.builders import prices, receipts, rows, till_log_rows
 
 LOADED = dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc)
@@ -102,3 +103,18 @@ def test_items_are_grouped_by_joint_purchases(spark, scratch):
     lines = [(k, n, "R1", day, item, LOADED) for k, items in enumerate(baskets) for n, item in enumerate(items)]
     receipts(spark, lines).write.parquet(os.path.join(scratch, "receipt_lines.parquet"))
     assert rows(co_purchase_groups(spark, scratch)) == [("hammer", "hammer", 2), ("milk", "milk", 2), ("nail", "hammer", 2), ("tea", "milk", 2)]
+
+
+def test_sales_history_reads_receipts_once_for_both_tables(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(item):
+        reads.add(1)
+        return item
+
+    lines = spark.sql("SELECT id AS receipt_id, 1 AS line_no, 'R1' AS store_code, TIMESTAMP_NTZ'2024-05-08 10:00:00' AS sold_at, concat('tea ', id) AS item FROM range(5)")
+    archive = spark.createDataFrame([], "source_path string, line_no long, date_text string, items array<string>")
+    log = spark.createDataFrame([("tills/a.log", 1, "nodate,tea")], "source_path string, line_no long, value string")
+    history = sales_history_job(spark, archive, log, lines.withColumn("item", counted("item")), str(tmp_path / "history"))
+    assert history.count() == 5 and reads.value == 5
