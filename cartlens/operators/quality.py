@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.columns import calendar_date, clean_item_text, date_field, line_fields, month_of_date_text
+from cartlens.functions.columns import calendar_date, clean_item_text, line_date, month_of_date_text
 from cartlens.operators.baskets import LINE_KEY, log_lines
 
 # Outer white space and byte-order marks, in Java regex syntax.
@@ -23,7 +23,7 @@ COPY_SUFFIX = " (1).log"
 def malformed_lines(till_log: DataFrame) -> DataFrame:
     """Lines the monthly jobs cannot bucket: empty ('empty') or without a month ('no_month')."""
     lines = log_lines(till_log)
-    month = month_of_date_text(date_field(line_fields("value")))
+    month = month_of_date_text(line_date("value"))
     reason = F.when(F.col("value") == "", F.lit("empty")).when(month.isNull(), F.lit("no_month"))
     return lines.select(*LINE_KEY, "value", reason.alias("reason")).where(F.col("reason").isNotNull())
 

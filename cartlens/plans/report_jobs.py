@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.columns import date_field, float32_percent, float32_text, line_fields, month_of_date_text
+from cartlens.functions.columns import float32_percent, float32_text, line_date, month_of_date_text
 from cartlens.operators import rules as R
 from cartlens.operators import sales as S
 from cartlens.operators.baskets import log_lines, parse_lines, sql_item_names
@@ -51,7 +51,7 @@ def load_log_lines(spark: SparkSession, inputs, input_format: str = "table") ->
 
 def undated_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines whose basket has no month: they cannot be bucketed."""
-    month = month_of_date_text(date_field(line_fields("value")))
+    month = month_of_date_text(line_date("value"))
     return lines.where((F.col("value") != "") & month.isNull()).select("source_path", "line_no", "value")
 
 

@@ -209,3 +209,11 @@ def test_filters_do_not_repeat_the_parse_of_saved_lines(spark):
     assert [(r.run, r.antecedent, r.consequent, r["count"], r.support_pct) for r in rules.collect()] == [("runs/run-1", "a", "b", 1, 5.5)]
     plan = rules._jdf.queryExecution().optimizedPlan().toString()
     assert not any("value#" in line and "Filter" in line for line in plan.splitlines())
+
+
+def test_undated_lines_are_found_without_splitting_lines(spark):
+    values = ["2024-5-8,tea", "nodate,tea,milk", ",,,", "2024,tea", "-,tea", "2024-5,,", ""]
+    lines = spark.createDataFrame([("tills/a.log", n, v) for n, v in enumerate(values)], "source_path string, line_no long, value string")
+    undated = J.undated_lines(lines)
+    assert sorted(r.line_no for r in undated.collect()) == [1, 2, 3, 4]
+    assert "split(" not in undated._jdf.queryExecution().optimizedPlan().toString()
