@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import clean_item_lists, clean_item_text
+from cartlens.operators.joins import broadcast_if_small
+from cartlens.operators.likeness import unlinked_alike
+from cartlens.operators.ordering import with_global_position
 from cartlens.operators.rules import association_rules_set, percent
 from cartlens.session import ensure_checkpoint_dir
 
@@ -107,26 +110,19 @@ def substitute_items(receipt_baskets: DataFrame, k: int = 5, min_pair_count: int
     ensure_checkpoint_dir(receipt_baskets.sparkSession)
     sets = clean_item_sets(receipt_baskets).checkpoint()
     n = sets.count()
-    rules = association_rules_set(sets, with_lift=True).select(
-        F.col("antecedent").alias("item"), F.col("consequent").alias("other"), "pair_count", "antecedent_count", "consequent_count"
-    )
-    rules = rules.checkpoint()
+    names = with_global_position(sets.select(F.explode("items").alias("item")).distinct(), "item").select("item", (F.col("position") - 1).alias("number"))
+    names = names.checkpoint()
+    rules = association_rules_set(sets, with_lift=True)
     wide = lambda c: F.col(c).cast("decimal(18,0)")
     together, chance = wide("pair_count") * F.lit(n).cast("decimal(18,0)"), wide("antecedent_count") * wide("consequent_count")
-    weight = F.log(together.cast("double") / chance.cast("double"))
-    companions = rules.where((F.col("pair_count") >= min_pair_count) & (together > chance)).select("item", F.col("other").alias("companion"), weight.alias("weight"))
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("item")))
-    left = companions.select("item", "companion", (F.col("weight") / length).alias("w"))
-    right = left.select(F.col("item").alias("substitute"), "companion", F.col("w").alias("v"))
-    # Pairs of items may be many, whatever the planner makes of a checkpoint's size, so they are merged, not broadcast.
-    alike = left.join(right.hint("merge"), "companion").where("item < substitute")
-    alike = alike.groupBy("item", "substitute").agg(F.round(F.sum(F.col("w") * F.col("v")), 6).alias("similarity")).where("similarity > 0")
-    linked = rules.where(together >= chance).select("item", F.col("other").alias("substitute"))
-    alike = alike.join(linked.hint("merge"), ["item", "substitute"], "left_anti")
-    both = F.explode(F.array(F.struct("item", "substitute"), F.struct(F.col("substitute").alias("item"), F.col("item").alias("substitute")))).alias("pair")
-    best = Window.partitionBy("item").orderBy(F.desc("similarity"), "substitute")
-    ranked = alike.select(both, "similarity").select("pair.*", "similarity").withColumn("item_rank", F.row_number().over(best))
-    return ranked.where(F.col("item_rank") <= k).select("item", "item_rank", "substitute", "similarity")
+    companion = (F.col("pair_count") >= min_pair_count) & (together > chance)
+    weight = F.when(companion, F.log(together.cast("double") / chance.cast("double"))).otherwise(0.0)
+    linked = rules.where(together >= chance).select("antecedent", "consequent", weight.alias("weight"))
+    for role, number in (("antecedent", "item"), ("consequent", "other")):
+        linked = linked.join(broadcast_if_small(names.select(F.col("item").alias(role), F.col("number").alias(number))), role)
+    alike = unlinked_alike(linked.select("item", "other", "weight"), names.count(), k).withColumnsRenamed({"item": "number", "other": "_other"})
+    others = names.select(F.col("number").alias("_other"), F.col("item").alias("substitute"))
+    return alike.join(names, "number").join(others, "_other").select("item", "item_rank", "substitute", "similarity")
 
 
 def promotion_reach(spark: SparkSession, receipt_baskets: DataFrame, n_items: int = 20, never=("carrier bag",)) -> DataFrame:

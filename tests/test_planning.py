@@ -4,7 +4,10 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
+
 from cartlens.operators import completeness as C
+from cartlens.operators import likeness as L
 from cartlens.operators import planning as P
 from cartlens.operators.receipts import receipt_baskets
 from tests.builders import prices, receipts, rows, till_log_rows
@@ -56,6 +59,23 @@ def test_substitutes_share_companions_but_not_receipts(spark):
     assert found == [("butter", 1, "margarine", 1.0), ("margarine", 1, "butter", 1.0)]
 
 
+def test_items_of_all_blocks_are_compared_by_their_links(spark, monkeypatch):
+    monkeypatch.setattr(L, "BLOCK_ITEMS", 4)
+    monkeypatch.setattr(L, "COLUMNS", 7)
+    rng, n = np.random.default_rng(1), 30
+    linked = np.triu(rng.random((n, n)) < 0.5, 1)
+    weight = np.triu(rng.integers(0, 3, (n, n)), 1) * linked  # small numbers, so that many are equally alike
+    linked, weight = linked | linked.T, (weight + weight.T).astype(float)
+    links = [(i, j, float(weight[i, j])) for i in range(n) for j in range(n) if linked[i, j]]
+    unit = weight / np.linalg.norm(weight, axis=1, keepdims=True)
+    alike = np.round(unit @ unit.T, 6)
+    expected = []
+    for i in range(n):
+        others = sorted((-alike[i, j], j) for j in range(n) if i != j and not linked[i, j] and alike[i, j] > 0)
+        expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(others[:3], 1)]
+    assert rows(L.unlinked_alike(spark.createDataFrame(links, "item long, other long, weight double"), n, 3)) == expected
+
+
 def test_next_visit_rules(spark):
     bought = [(1, 1, "pram"), (1, 1, "pram"), (1, 2, "nappies"), (1, 4, "nappies"), (2, 1, "pram"), (2, 9, "nappies"), (2, 9, "tea"), (3, 1, "tea"), (None, 1, "tea"), (3, 2, None)]
     found = rows(P.next_purchase_rules(spark.createDataFrame(bought, "customer long, day int, item string")))
