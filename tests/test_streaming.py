@@ -106,3 +106,17 @@ def test_new_lines_of_many_receipts_change_pairs_together(spark):
         f"receipt_id long, entries {entries}, now int",
     )
     assert rows(RS.pair_deltas(receipts), "antecedent", "consequent", "delta") == [("a", "b", 2), ("b", "c", 1)]
+
+
+def test_state_rows_are_not_counted_unless_the_session_says_so(spark):
+    key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        RS.use_disk_state_store(spark)
+        assert spark.conf.get(key) == "false"
+        spark.conf.set(key, "true")
+        RS.use_disk_state_store(spark)
+        assert spark.conf.get(key) == "true"
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
